@@ -117,13 +117,11 @@ def inverse_document_frequency(
     postings: DataFrame, unit: Sequence[str] = SENTENCE, smooth: bool = True
 ) -> DataFrame:
     """``df`` per word and ``idf = ln(N / (1 + df))`` (or ``ln(N / df)`` with
-    ``smooth=False``). ``N`` is a one-row aggregate joined to every word."""
+    ``smooth=False``). ``N`` is computed once, as a scalar subquery."""
     df = postings.groupBy("word").agg(F.count("*").alias("df"))
-    n = unit_count(postings, unit)
+    n = unit_count(postings, unit).scalar()
     denominator = F.col("df") + 1 if smooth else F.col("df")
-    return df.crossJoin(F.broadcast(n)).select(
-        "word", "df", F.ln(F.col("N") / denominator).alias("idf")
-    )
+    return df.select("word", "df", F.ln(n / denominator).alias("idf"))
 
 
 def term_frequency(postings: DataFrame, unit: Sequence[str] = SENTENCE) -> DataFrame:

@@ -122,15 +122,15 @@ def remove_stopwords(
 ) -> DataFrame:
     """Drop tokens equal to a stop entry, keeping order and repeats.
 
-    The stop list is counted first: a short list is inlined as one array in a
-    one-row broadcast; a long one goes through a join on exploded tokens and
-    the survivors are put back in order.
+    The stop list is counted first: a short list becomes one array, computed
+    once as a scalar subquery and shipped with every task; a long one goes
+    through a join on exploded tokens and the survivors are put back in order.
     """
     n_stop = stop_words.count()
     if n_stop <= INLINE_STOP_LIST_LIMIT:
-        stop = stop_words.agg(F.collect_set("word").alias("_stop"))
+        stop = stop_words.agg(F.collect_set("word")).scalar()
         return (
-            sentences.crossJoin(F.broadcast(stop))
+            sentences.withColumn("_stop", stop)
             .withColumn(col, F.filter(F.col(col), lambda t: ~F.array_contains(F.col("_stop"), t)))
             .drop("_stop")
         )

@@ -7,11 +7,10 @@ common steps (current texts, sentences, tokens, stop list, postings).
 
 from __future__ import annotations
 
-# Unicode white space as listed in verst.functions.strings.WHITESPACE_CLASS.
-_WS = (
-    r"[\t\n\x{0B}\x{0C}\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-)
+from verst.functions.strings import WHITESPACE_CLASS
+
+# The white-space class is written so that Java and RE2 read it alike.
+_WS = WHITESPACE_CLASS
 
 
 def _strip(expr: str) -> str:
