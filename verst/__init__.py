@@ -16,3 +16,19 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_functions_by_value() -> None:
+    """Functions of this package that run inside Spark tasks (pandas
+    functions of grouped and mapped operators) are serialised with their
+    code, so executors run them without the package being installed there."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_functions_by_value()
