@@ -21,8 +21,11 @@ def build_postings(
 ) -> DataFrame:
     """One row per distinct (word, unit) with ``n``, the word's occurrences
     among the unit's tokens. Units without tokens add nothing."""
+    # explode_outer plus a null filter: a plain explode makes the optimizer
+    # add a non-empty check that would evaluate the token expression twice.
     return (
-        clean.select(*unit, F.explode(col).alias("word"))
+        clean.select(*unit, F.explode_outer(col).alias("word"))
+        .filter(F.col("word").isNotNull())
         .groupBy("word", *unit)
         .agg(F.count("*").alias("n"))
         .select("word", *unit, "n")
@@ -47,11 +50,14 @@ def vocabulary_size(postings: DataFrame) -> DataFrame:
     return postings.agg(F.count_distinct("word").alias("n_words"))
 
 
-def approx_vocabulary_size(postings: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """HyperLogLog++ estimate of the vocabulary. Sketches merge by register
-    maximum, so the estimate does not depend on partitioning or order;
-    ``rsd=0.005`` keeps a 2% error at four standard deviations."""
-    return postings.agg(F.approx_count_distinct("word", rsd).cast("double").alias("n_words_est"))
+def approx_vocabulary_size(postings: DataFrame, lg_k: int = 18) -> DataFrame:
+    """HyperLogLog sketch estimate of the vocabulary. Sketches merge by
+    register maximum, so the estimate does not depend on partitioning or
+    order. With ``2^18`` registers the relative standard error is about 0.2%,
+    so a 2% bound holds with a wide margin; each task keeps one sketch of
+    at most 256 KB."""
+    sketch = F.hll_sketch_agg("word", lg_k)
+    return postings.agg(F.hll_sketch_estimate(sketch).cast("double").alias("n_words_est"))
 
 
 def _query_sets(queries: DataFrame, qid: str, words: str) -> DataFrame:

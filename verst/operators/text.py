@@ -60,8 +60,8 @@ def split_sentences(
     numbers are never reused.
     """
     parts = docs.select(
-        *key, F.posexplode(F.split(F.col(text), SENTENCE_CUT, -1)).alias("sent_pos", "_piece")
-    )
+        *key, F.posexplode_outer(F.split(F.col(text), SENTENCE_CUT, -1)).alias("sent_pos", "_piece")
+    ).filter(F.col("_piece").isNotNull())
     return parts.select(*key, "sent_pos", strip(F.col("_piece")).alias("sentence")).filter(
         F.col("sentence") != ""
     )
