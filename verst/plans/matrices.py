@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from verst.operators import grids, matrix
 from verst.sources.tables import read_table
-from verst.storage import job_path
+from verst.storage import job_path, write_version
 
 
 def matrix_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -41,8 +41,7 @@ def write_factors(spark: SparkSession, cells: DataFrame, path: str) -> DataFrame
     recomputing them."""
     oriented = matrix.oriented(cells)
     factors = matrix.factorize(oriented, matrix.max_row_blocks(oriented))
-    factors.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(write_version(factors, path))
 
 
 def matrix_svd(spark: SparkSession, root: str) -> DataFrame:

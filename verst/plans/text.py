@@ -59,14 +59,13 @@ def index_path(spark: SparkSession, root: str) -> str:
 def build_sentence_index(spark: SparkSession, root: str) -> DataFrame:
     """Build the word-to-sentence index, write it (replacing any earlier
     one) ordered by word, and return the saved table."""
-    path = index_path(spark, root)
-    save_index(sentence_postings(spark, root), path)
-    return load_index(spark, path)
+    return spark.read.parquet(save_index(sentence_postings(spark, root), index_path(spark, root)))
 
 
 def search_sentence_index(spark: SparkSession, root: str) -> DataFrame:
     """Answer every word query from the saved index in one job."""
-    index = build_sentence_index(spark, root)
+    build_sentence_index(spark, root)
+    index = load_index(spark, index_path(spark, root))
     queries = read_table(spark, root, "word_queries", "query_id", "words")
     return search.search_all(index, queries)
 

@@ -9,8 +9,12 @@ machine-local temporary folder, so any executor can read what another wrote.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+POINTER = "_current"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,3 +43,25 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
         "spark.checkpoint.dir", None
     ):
         spark.sparkContext.setCheckpointDir(fallback)
+
+
+def write_version(df: DataFrame, path: str) -> str:
+    """Write ``df`` as a new version of the table at ``path`` and make it the
+    current one; return the version's folder.
+
+    A rebuild never appends to, or deletes under, an earlier version, so a
+    reader still scanning the previous version is not disturbed.
+    """
+    version = f"{path}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("overwrite").parquet(version)
+    spark = df.sparkSession
+    spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{path}/{POINTER}"
+    )
+    return version
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of a table written with ``write_version``."""
+    version = spark.read.text(f"{path}/{POINTER}").first()[0]
+    return spark.read.parquet(version)
