@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from verst.functions.strings import SENTENCE_CUT, WORD_LETTERS
+
 SENTENCE = ("book_id", "sent_pos")
 
 
@@ -32,6 +34,33 @@ def build_postings(
     )
 
 
+def postings_from_text(
+    docs: DataFrame,
+    stop_words: DataFrame,
+    key: Sequence[str] = ("book_id",),
+    text: str = "body",
+) -> DataFrame:
+    """Postings straight from document text: cut at every ``.``, ``?``, ``!``
+    (the piece position is ``sent_pos``), words as lower-cased letter runs,
+    stop entries removed, counted per (word, sentence).
+
+    Rows all the way: tokens are exploded and lower-cased by generated code,
+    and stop words leave through an anti-join (a broadcast hash join when the
+    list is small), so no per-token lambda runs. White space never forms a
+    word, so pieces need no stripping here.
+    """
+    pieces = docs.select(
+        *key, F.posexplode_outer(F.split(F.col(text), SENTENCE_CUT, -1)).alias("sent_pos", "_piece")
+    ).filter(F.col("_piece").isNotNull())
+    raw = pieces.select(
+        *key, "sent_pos", F.explode_outer(F.regexp_extract_all("_piece", F.lit(WORD_LETTERS), 0)).alias("_w")
+    ).filter(F.col("_w").isNotNull())
+    words = raw.select(*key, "sent_pos", F.lower("_w").alias("word"))
+    kept = words.join(stop_words.select("word"), "word", "left_anti")
+    unit = [*key, "sent_pos"]
+    return kept.groupBy("word", *unit).agg(F.count("*").alias("n")).select("word", *unit, "n")
+
+
 def coarsen_postings(postings: DataFrame, unit: Sequence[str]) -> DataFrame:
     """Roll postings up to a coarser unit (for instance sentences to books)."""
     return postings.groupBy("word", *unit).agg(F.sum("n").alias("n")).select("word", *unit, "n")

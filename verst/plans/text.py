@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from verst.operators import search, text
 from verst.sources.index_store import load_index, save_index
 from verst.sources.tables import read_table
-from verst.storage import job_path
+from verst.storage import job_path, write_version
 
 BOOK = ("book_id",)
 
@@ -48,8 +48,15 @@ def remove_stop_words(spark: SparkSession, root: str) -> DataFrame:
     return text.remove_stopwords(tokenize_sentences(spark, root), read_stop_words(spark, root))
 
 
+def computed_postings(spark: SparkSession, root: str) -> DataFrame:
+    """Postings straight from the books, before they are saved."""
+    return search.postings_from_text(current_books(spark, root), read_stop_words(spark, root))
+
+
 def sentence_postings(spark: SparkSession, root: str) -> DataFrame:
-    return search.build_postings(remove_stop_words(spark, root))
+    """Postings from a freshly saved index. Jobs that use postings more than
+    once read them back from the saved table instead of tokenising again."""
+    return build_sentence_index(spark, root)
 
 
 def index_path(spark: SparkSession, root: str) -> str:
@@ -59,7 +66,7 @@ def index_path(spark: SparkSession, root: str) -> str:
 def build_sentence_index(spark: SparkSession, root: str) -> DataFrame:
     """Build the word-to-sentence index, write it (replacing any earlier
     one) ordered by word, and return the saved table."""
-    return spark.read.parquet(save_index(sentence_postings(spark, root), index_path(spark, root)))
+    return spark.read.parquet(save_index(computed_postings(spark, root), index_path(spark, root)))
 
 
 def search_sentence_index(spark: SparkSession, root: str) -> DataFrame:
@@ -72,15 +79,15 @@ def search_sentence_index(spark: SparkSession, root: str) -> DataFrame:
 
 def index_posting_lists(spark: SparkSession, root: str) -> DataFrame:
     """Each indexed word with its ascending list of sentences."""
-    return search.posting_lists(sentence_postings(spark, root))
+    return search.posting_lists(computed_postings(spark, root))
 
 
 def vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
-    return search.vocabulary_size(sentence_postings(spark, root))
+    return search.vocabulary_size(computed_postings(spark, root))
 
 
 def approx_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
-    return search.approx_vocabulary_size(sentence_postings(spark, root))
+    return search.approx_vocabulary_size(computed_postings(spark, root))
 
 
 def word_idf(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +120,10 @@ def longest_sentence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def book_postings(spark: SparkSession, root: str) -> DataFrame:
-    return search.build_postings(remove_stop_words(spark, root), unit=BOOK)
+    """Postings per whole book, rolled up from the saved sentence index and
+    saved themselves, so later steps read them instead of recomputing."""
+    rolled = search.coarsen_postings(sentence_postings(spark, root), BOOK)
+    return spark.read.parquet(write_version(rolled, job_path(spark, root, "book_index")))
 
 
 def search_books_all_words(spark: SparkSession, root: str) -> DataFrame:
