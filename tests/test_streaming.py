@@ -99,3 +99,11 @@ def test_max_by_skips_null_ordering(spark):
     df = spark.createDataFrame([(1, "a", 0), (1, None, 1)], "k long, v string, e long")
     got = df.groupBy("k").agg(F.max_by("v", F.when(F.col("v").isNotNull(), F.col("e"))).alias("v")).first().v
     assert got == "a"
+
+
+def test_stream_jobs_match_reference_sql_on_whole_tables(spark, small_root):
+    from sqlcheck import assert_matches_sql
+    from verst.streaming.jobs_sql import STREAMING_SQL
+
+    for name, sql in STREAMING_SQL.items():
+        assert_matches_sql(getattr(jobs, name)(spark, small_root), small_root, sql, rel=1e-9, abs_=1e-12)
