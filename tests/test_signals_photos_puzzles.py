@@ -114,6 +114,13 @@ def test_photo_low_rank_full_rank_returns_grey(spark, small_root):
         h, w = imgs[r.photo_id].shape[:2]
         if r.k >= min(h, w):
             assert abs(r.v - grey[(r.photo_id, r.y, r.x)]) < 1e-6
+    pid = sorted(imgs)[0]
+    h, w = imgs[pid].shape[:2]
+    a = np.array([[grey[(pid, y, x)] for x in range(w)] for y in range(h)], dtype=float)
+    u, s, vt = np.linalg.svd(a, full_matrices=False)
+    best = u[:, :10] @ np.diag(s[:10]) @ vt[:10]
+    mine = {(r.y, r.x): r.v for r in got if r.photo_id == pid and r.k == 10}
+    assert max(abs(mine[(y, x)] - best[y, x]) for y in range(h) for x in range(w)) < 1e-6 * s[0]
 
 
 def test_classic_board_checks(spark):

@@ -158,3 +158,71 @@ def absolute_boxes(children: DataFrame, parents: DataFrame) -> DataFrame:
         x0.cast("int").alias("x0"), y0.cast("int").alias("y0"),
         (x0 + F.col("w")).cast("int").alias("x1"), (y0 + F.col("h")).cast("int").alias("y1"),
     )
+
+
+GREY_FACTOR_SCHEMA = "photo_id long, sigma array<double>, vt array<double>"
+GREY_APPROX_SCHEMA = "photo_id long, k int, y int, x int, v double"
+
+
+def grey_array(img: np.ndarray) -> np.ndarray:
+    """Grey levels of an unpacked image by the integer luma formula, as doubles."""
+    r, g, b, _ = _rgba(img)
+    total = r.astype(np.int64) * LUMA_R + g.astype(np.int64) * LUMA_G + b.astype(np.int64) * LUMA_B + LUMA_HALF
+    return (total >> 16).astype(float)
+
+
+def _factor_photos(pdf: pd.DataFrame) -> pd.DataFrame:
+    ids, sigmas, vts = [], [], []
+    for pid, h, w, nc, data in zip(pdf["photo_id"], pdf["_h"], pdf["_w"], pdf["_nc"], pdf["_data"]):
+        img = _array(int(h), int(w), int(nc), data)
+        if img is None:
+            continue
+        _, s, vt = np.linalg.svd(grey_array(img), full_matrices=False)
+        ids.append(pid)
+        sigmas.append(s)
+        vts.append(vt.ravel())
+    return pd.DataFrame({"photo_id": pd.Series(ids, dtype="int64"), "sigma": sigmas, "vt": vts})
+
+
+def grey_factors(photos: DataFrame) -> DataFrame:
+    """Singular values and right singular vectors of every usable photo's
+    grey matrix (height x width, not centred): ``(photo_id, sigma, vt)``.
+
+    A photo is one input row, so it is factored whole in the task that holds
+    it; one group per photo keeps a task to one image at a time.
+    """
+    flat = usable(_image_columns(photos))
+    return flat.groupBy("photo_id").applyInPandas(_factor_photos, GREY_FACTOR_SCHEMA)
+
+
+def _rebuild_photo(ranks):
+    def run(photo_pdf: pd.DataFrame, factor_pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(photo_pdf) == 0 or len(factor_pdf) == 0:
+            return pd.DataFrame({c: pd.Series(dtype="int64") for c in ("photo_id", "k", "y", "x")}).assign(v=pd.Series(dtype=float))
+        p = photo_pdf.iloc[0]
+        img = _array(int(p["_h"]), int(p["_w"]), int(p["_nc"]), p["_data"])
+        a = grey_array(img)
+        sigma = np.asarray(factor_pdf["sigma"].iloc[0], dtype=float)
+        v = np.asarray(factor_pdf["vt"].iloc[0], dtype=float).reshape(len(sigma), a.shape[1]).T
+        av = a @ v
+        yy, xx = np.meshgrid(np.arange(a.shape[0]), np.arange(a.shape[1]), indexing="ij")
+        frames = []
+        for k in ranks:
+            kk = min(k, len(sigma))
+            approx = av[:, :kk] @ v[:, :kk].T
+            frames.append(pd.DataFrame({"k": k, "y": yy.ravel(), "x": xx.ravel(), "v": approx.ravel()}))
+        out = pd.concat(frames, ignore_index=True)
+        out.insert(0, "photo_id", p["photo_id"])
+        return out
+
+    return run
+
+
+def grey_low_rank(photos: DataFrame, factors: DataFrame, ranks) -> DataFrame:
+    """Best rank-k approximations ``A V_k V_k^T`` of every photo's grey
+    matrix, each photo meeting its own factors in one task."""
+    flat = usable(_image_columns(photos))
+    f = factors.select(F.col("photo_id").alias("photo_id"), "sigma", "vt")
+    return flat.groupBy("photo_id").cogroup(f.groupBy("photo_id")).applyInPandas(
+        _rebuild_photo(list(ranks)), GREY_APPROX_SCHEMA
+    )

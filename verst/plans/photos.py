@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verst.operators import matrix, pixels
-from verst.plans.matrices import write_factors
 from verst.sources.tables import read_table
-from verst.storage import job_path
+from verst.storage import job_path, write_version
 
 
 def photos(spark: SparkSession, root: str) -> DataFrame:
@@ -50,19 +49,11 @@ def absolute_eye_boxes(spark: SparkSession, root: str) -> DataFrame:
 
 def photo_low_rank_approximation(spark: SparkSession, root: str) -> DataFrame:
     """Grey version of every photo rebuilt from its 100, 50, 25, 20 and 10
-    largest singular values. Each image is factored once for all ranks; its
-    singular values are written as a table."""
-    grey = grayscale_pixels(spark, root).select(
-        F.col("photo_id").alias("matrix_id"),
-        F.col("y").cast("long").alias("i"),
-        F.col("x").alias("j"),
-        F.col("grey").cast("double").alias("v"),
-    )
-    factors = write_factors(spark, grey, job_path(spark, root, "photo_factors"))
-    matrix.singular_values(factors).withColumnRenamed("matrix_id", "photo_id").write.mode(
-        "overwrite"
-    ).parquet(job_path(spark, root, "photo_singular_values"))
-    approx = matrix.low_rank(matrix.oriented(grey), factors)
-    return approx.select(
-        F.col("matrix_id").alias("photo_id"), "k", F.col("i").cast("int").alias("y"), F.col("j").alias("x"), "v"
+    largest singular values. Each image is factored once for all ranks; the
+    factors are saved and the singular values written as a table."""
+    pics = photos(spark, root)
+    factors = spark.read.parquet(write_version(pixels.grey_factors(pics), job_path(spark, root, "photo_factors")))
+    factors.select("photo_id", F.posexplode("sigma").alias("pos", "sigma")).write.mode("overwrite").parquet(
+        job_path(spark, root, "photo_singular_values")
     )
+    return pixels.grey_low_rank(pics, factors, matrix.LOW_RANKS)
