@@ -157,17 +157,22 @@ def number_sentences(
     """Drop sentences without tokens and number the rest 0, 1, 2, ... in
     ``(doc, pos)`` order across all documents.
 
-    No global sort and no single-partition window over the sentences: the
-    per-document counts are range-partitioned by document, summed within each
-    range, the small table of range totals gives each range its offset, and
-    every document then numbers its own sentences from its offset.
+    No global sort and no single-partition window over the sentences: each
+    document counts its kept sentences with a running sum (one shuffle by
+    document, shared by both uses below), the per-document totals are
+    range-partitioned by document and summed within each range, the small
+    table of range totals gives each range its offset, and every sentence
+    adds its document's offset to its running count. The filter on the token
+    list stays above the window, so the token lists are built only once.
     """
-    kept = clean.filter(F.size(col) > 0)
     spark = clean.sparkSession
     n_ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    running = Window.partitionBy(doc).orderBy(pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    flag = F.when(F.size(col) > 0, 1).otherwise(0)
+    kept = clean.select(doc, pos, col, F.sum(flag).over(running).alias("_k")).filter(F.size(col) > 0)
     per_doc = (
         kept.groupBy(doc)
-        .agg(F.count("*").alias("_n"))
+        .agg(F.max("_k").alias("_n"))
         .repartitionByRange(n_ranges, doc)
         .withColumn("_range", F.spark_partition_id())
     )
@@ -187,11 +192,8 @@ def number_sentences(
     doc_offsets = per_doc.join(F.broadcast(range_offsets), "_range").select(
         doc, (F.col("_range_offset") + F.col("_before")).alias("_offset")
     )
-    in_doc = Window.partitionBy(doc).orderBy(pos)
-    return (
-        kept.join(doc_offsets, doc)
-        .withColumn(id_col, F.col("_offset") + F.row_number().over(in_doc) - 1)
-        .select(id_col, doc, pos, col)
+    return kept.join(doc_offsets, doc).select(
+        (F.col("_offset") + F.col("_k") - 1).cast("bigint").alias(id_col), doc, pos, col
     )
 
 

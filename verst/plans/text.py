@@ -38,9 +38,20 @@ def segment_sentences(spark: SparkSession, root: str) -> DataFrame:
     return text.segment_sentences(current_books(spark, root))
 
 
+def spread_sentences(spark: SparkSession, root: str) -> DataFrame:
+    """Sentences spread over the configured shuffle partitions by their key.
+
+    Token lists are built with per-token lambdas, the costliest step of the
+    text jobs; spreading by (book_id, sent_pos) keeps every core busy however
+    few books there are, and splits one very long book over many tasks.
+    """
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return split_sentences(spark, root).repartition(n, "book_id", "sent_pos")
+
+
 def tokenize_sentences(spark: SparkSession, root: str) -> DataFrame:
     """Every sentence as its ordered list of lower-cased words."""
-    return text.tokenize(split_sentences(spark, root))
+    return text.tokenize(spread_sentences(spark, root))
 
 
 def remove_stop_words(spark: SparkSession, root: str) -> DataFrame:
@@ -110,9 +121,8 @@ def number_clean_sentences(spark: SparkSession, root: str) -> DataFrame:
 
 def sentence_counts(spark: SparkSession, root: str) -> DataFrame:
     books = current_books(spark, root)
-    sentences = text.split_sentences(books)
-    clean = text.remove_stopwords(text.tokenize(sentences), read_stop_words(spark, root))
-    return text.sentence_counts(books, sentences, clean)
+    clean = remove_stop_words(spark, root)
+    return text.sentence_counts(books, text.split_sentences(books), clean)
 
 
 def longest_sentence(spark: SparkSession, root: str) -> DataFrame:
