@@ -18,6 +18,7 @@ from verst.functions.strings import (
     strip,
     tokens,
 )
+from verst.storage import materialize
 
 # A stop list up to this many entries is inlined into every task as one
 # array; a longer one is applied with a join instead.
@@ -170,7 +171,9 @@ def number_sentences(
     running = Window.partitionBy(doc).orderBy(pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     flag = F.when(F.size(col) > 0, 1).otherwise(0)
     kept = clean.select(doc, pos, col, F.sum(flag).over(running).alias("_k")).filter(F.size(col) > 0)
-    per_doc = (
+    # Range ids come from the partition a row lands in; the small per-document
+    # table is saved once so every use below sees the same ids.
+    per_doc = materialize(
         kept.groupBy(doc)
         .agg(F.max("_k").alias("_n"))
         .repartitionByRange(n_ranges, doc)

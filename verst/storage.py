@@ -65,3 +65,14 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The current version of a table written with ``write_version``."""
     version = spark.read.text(f"{path}/{POINTER}").first()[0]
     return spark.read.parquet(version)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, so every later use reads the
+    same rows even if tasks are retried: a reliable checkpoint into the
+    session's checkpoint folder, or, when the session names none, a table
+    written under the shared folder."""
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return spark.read.parquet(write_version(df, f"{shared_root(spark)}/verst/materialized"))
