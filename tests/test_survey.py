@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from sqlcheck import assert_matches_sql
 from verst.operators import cleaning

@@ -105,6 +105,19 @@ def mismatched_cells(grids: DataFrame, key: str = "grid_id") -> DataFrame:
     )
 
 
+def compare_cells(actual: DataFrame, expected: DataFrame, on: Sequence[str], value: str = "v") -> DataFrame:
+    """Cell-by-cell comparison of two keyed tables: every key present on
+    either side with both values and ``equal`` (null-safe). A key missing
+    from one side is a mismatch."""
+    a = actual.select(*on, F.col(value).alias("actual"), F.lit(True).alias("_in_a"))
+    e = expected.select(*on, F.col(value).alias("expected"), F.lit(True).alias("_in_e"))
+    joined = a.join(e, list(on), "full_outer")
+    present = F.col("_in_a").isNotNull() & F.col("_in_e").isNotNull()
+    return joined.select(
+        *on, "actual", "expected", (present & F.col("actual").eqNullSafe(F.col("expected"))).alias("equal")
+    )
+
+
 def clues_match(puzzle: Column, solution: Column) -> Column:
     """Every non-zero puzzle digit equals the solution digit at its place."""
     def same(n):

@@ -52,12 +52,6 @@ def question_dictionary(df: DataFrame, id_col: str = "row_id") -> DataFrame:
     )
 
 
-def dictionary_json(dictionary: DataFrame) -> DataFrame:
-    """The dictionary as one JSON object, column to question, in one row."""
-    entries = F.collect_list(F.struct("column", "question"))
-    return dictionary.agg(F.to_json(F.map_from_entries(entries)).alias("value"))
-
-
 def drop_question_row(df: DataFrame, id_col: str = "row_id") -> DataFrame:
     return df.filter(F.col(id_col) != QUESTION_ROW)
 
@@ -68,6 +62,15 @@ def validate_integers(df: DataFrame, col: str, out: str) -> DataFrame:
     return df.withColumn(out, parse_integer(F.col(col))).withColumn("valid", F.col(out).isNotNull())
 
 
+def to_integer(df: DataFrame, col: str, strict: bool = True) -> DataFrame:
+    """Cast text to a whole number. Strict: a missing or malformed value
+    fails the job with an error naming the column; otherwise it becomes null."""
+    value = parse_integer(F.col(col))
+    if strict:
+        value = F.when(value.isNull(), F.raise_error(F.lit(f"value of {col} is not an integer"))).otherwise(value)
+    return df.withColumn(col, value.cast("bigint"))
+
+
 def value_counts(df: DataFrame, col: str, dropna: bool = False) -> DataFrame:
     """Frequency of each value (``value``, ``n``); nulls form one bucket unless
     ``dropna``. Partial aggregation runs before the shuffle, so a dominant

@@ -77,6 +77,21 @@ def fill_column(cells: DataFrame, value: float = 0.0) -> DataFrame:
     )
 
 
+def matmul(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Product of cell tables with matching ``matrix_id``:
+    ``c(i, l) = sum_j a(i, j) * b(j, l)``, an equi-join on the inner index
+    with partial aggregation of the products. Cells absent from either side
+    count as zero."""
+    left = a.select("matrix_id", "i", F.col("j").cast("long").alias("_k"), F.col("v").alias("_a"))
+    right = b.select("matrix_id", F.col("i").cast("long").alias("_k"), F.col("j").alias("_l"), F.col("v").alias("_b"))
+    return (
+        left.join(right, ["matrix_id", "_k"])
+        .groupBy("matrix_id", "i", "_l")
+        .agg(F.sum(F.col("_a") * F.col("_b")).alias("v"))
+        .select("matrix_id", "i", F.col("_l").alias("j"), "v")
+    )
+
+
 def shapes(cells: DataFrame) -> DataFrame:
     """Rows and columns of each dense, 0-based matrix."""
     return cells.groupBy("matrix_id").agg(
