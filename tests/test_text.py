@@ -161,3 +161,14 @@ def test_term_weight_lookup(spark, small_root):
     got = jobs.term_weight_lookup(spark, small_root, requests).collect()
     expected = weights.filter((F.col("book_id") == some.book_id) & (F.col("sent_pos") == some.sent_pos)).count()
     assert len(got) == expected
+
+
+def test_two_round_top_k_equals_one_window(spark):
+    from pyspark.sql import Window
+
+    rows = [(g, i, float((i * 7919) % 13)) for g in range(3) for i in range(500)]
+    df = spark.createDataFrame(rows, "g long, i long, s double")
+    order = [F.col("s").desc(), F.col("i").asc()]
+    got = search.top_k_per_group(df, ["g"], order, 10, ["i"], spread=8)
+    ref = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).filter("rank <= 10")
+    assert sorted((r.g, r.rank, r.i) for r in got.collect()) == sorted((r.g, r.rank, r.i) for r in ref.collect())

@@ -119,6 +119,14 @@ def search_all(
     posting key ``(word, unit)``, which no common word can skew. A set with a
     word missing from the index has no rarest word and yields nothing.
     """
+    queries, hits = _set_hits(postings, queries, unit, qid, words)
+    return queries.select(qid, "_set_id").join(hits, "_set_id").select(qid, *unit)
+
+
+def _set_hits(
+    postings: DataFrame, queries: DataFrame, unit: Sequence[str], qid: str, words: str
+) -> tuple[DataFrame, DataFrame]:
+    """Queries with their set id, and the units matching each distinct set."""
     queries = _query_sets(queries, qid, words)
     sets = queries.select("_set_id", "_set").dropDuplicates(["_set_id"])
     set_words = sets.select("_set_id", F.size("_set").alias("_k"), F.explode("_set").alias("word"))
@@ -140,7 +148,51 @@ def search_all(
         .filter(F.col("_hits") == F.col("_k"))
         .select("_set_id", *unit)
     )
-    return queries.select(qid, "_set_id").join(hits, "_set_id").select(qid, *unit)
+    return queries, hits
+
+
+def top_k_per_group(
+    df: DataFrame, group: Sequence[str], order: Sequence, k: int, tie_key: Sequence[str], spread: int = 64
+) -> DataFrame:
+    """The first ``k`` rows of every group under ``order``, with a rank.
+
+    Two rounds, so no group is sorted whole in one task: rows are first
+    ranked within ``spread`` hash slices of their group (by ``tie_key``),
+    keeping k per slice; the at most ``spread * k`` survivors per group are
+    then ranked together.
+    """
+    sliced = df.withColumn("_slice", F.pmod(F.xxhash64(*tie_key), F.lit(spread)))
+    first = sliced.withColumn(
+        "_r", F.row_number().over(Window.partitionBy(*group, "_slice").orderBy(*order))
+    ).filter(F.col("_r") <= k)
+    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.filter(F.col("rank") <= k).drop("_slice", "_r").withColumn("rank", F.col("rank").cast("int"))
+
+
+def ranked_search(
+    postings: DataFrame,
+    weights: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    unit: Sequence[str] = SENTENCE,
+    qid: str = "query_id",
+    words: str = "words",
+) -> DataFrame:
+    """The ``k`` best units containing all words of each query, scored by
+    the summed tf-idf weight of the query's distinct words in the unit; ties
+    go to the smaller unit key. Each distinct word set is scored and ranked
+    once, then handed to every query that asked for it."""
+    queries, hits = _set_hits(postings, queries, unit, qid, words)
+    set_words = queries.select("_set_id", F.explode("_set").alias("word")).dropDuplicates(["_set_id", "word"])
+    scored = (
+        hits.join(set_words, "_set_id")
+        .join(weights.select(*unit, "word", "tfidf"), [*unit, "word"])
+        .groupBy("_set_id", *unit)
+        .agg(F.sum("tfidf").alias("score"))
+    )
+    order = [F.col("score").desc(), *[F.col(c).asc() for c in unit]]
+    best = top_k_per_group(scored, ["_set_id"], order, k, list(unit))
+    return queries.select(qid, "_set_id").join(best, "_set_id").select(qid, "rank", *unit, "score")
 
 
 def unit_count(postings: DataFrame, unit: Sequence[str] = SENTENCE) -> DataFrame:

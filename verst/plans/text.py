@@ -151,3 +151,11 @@ def term_weight_lookup(spark: SparkSession, root: str, requests: DataFrame) -> D
     """Sentence tf-idf weights for ``requests`` (``book_id``, ``sent_pos``,
     ``word``); a null word asks for all words of the sentence."""
     return search.term_weights(sentence_tfidf_weights(spark, root), requests)
+
+
+def ranked_sentence_search(spark: SparkSession, root: str) -> DataFrame:
+    """For every word query, the ten best matching sentences by the summed
+    tf-idf weight of its words, with rank and score."""
+    postings = sentence_postings(spark, root)
+    queries = read_table(spark, root, "word_queries", "query_id", "words")
+    return search.ranked_search(postings, search.tfidf(postings), queries, k=10)

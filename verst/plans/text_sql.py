@@ -152,6 +152,22 @@ SELECT p.book_id, p.word,
        p.n / sum(p.n) OVER (PARTITION BY p.book_id) * i.idf AS tfidf
 FROM bpostings p JOIN bidf i USING (word)"""
 
+RANKED_SENTENCE_SEARCH_SQL = "WITH" + _POSTINGS + _QUERIES + """,
+w AS (
+    SELECT p.book_id, p.sent_pos, p.word,
+           p.n / sum(p.n) OVER (PARTITION BY p.book_id, p.sent_pos) * i.idf AS tfidf
+    FROM postings p JOIN idf i USING (word)
+),
+hits AS (
+    SELECT query_id, book_id, sent_pos, sum(tfidf) AS score
+    FROM qw JOIN w USING (word)
+    GROUP BY query_id, book_id, sent_pos, k
+    HAVING count(*) = k
+)
+SELECT query_id, CAST(rank AS INTEGER) AS rank, book_id, sent_pos, score FROM (
+    SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, book_id, sent_pos) AS rank FROM hits
+) WHERE rank <= 10"""
+
 # Each job name with the SQL that states its result.
 TEXT_SQL = {
     "split_sentences": SPLIT_SENTENCES_SQL,
@@ -170,4 +186,5 @@ TEXT_SQL = {
     "longest_sentence": LONGEST_SENTENCE_SQL,
     "search_books_all_words": SEARCH_BOOKS_ALL_WORDS_SQL,
     "book_tfidf_weights": BOOK_TFIDF_WEIGHTS_SQL,
+    "ranked_sentence_search": RANKED_SENTENCE_SEARCH_SQL,
 }
