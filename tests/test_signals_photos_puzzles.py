@@ -196,3 +196,20 @@ def test_invalid_payloads_are_quarantined(spark):
 def test_jobs_match_reference_sql(spark, request, module, name, sql, which):
     root = request.getfixturevalue(which)
     assert_matches_sql(getattr(module, name)(spark, root), root, sql, rel=1e-9, abs_=1e-9)
+
+
+def test_grey_and_mask_match_numpy_on_real_photos(spark, odd_root):
+    imgs = _numpy_pixels(spark, odd_root)
+    greys = {(r.photo_id, r.y, r.x): r.grey for r in photos.grayscale_pixels(spark, odd_root).collect()}
+    masks = {(r.photo_id, r.y, r.x): r.alpha for r in photos.background_alpha_mask(spark, odd_root).collect()}
+    for pid, a in imgs.items():
+        bgr = a.astype(np.int64)
+        if a.shape[2] == 1:
+            r = g = b = bgr[:, :, 0]
+        else:
+            b, g, r = bgr[:, :, 0], bgr[:, :, 1], bgr[:, :, 2]
+        expected = (19595 * r + 38470 * g + 7471 * b + 32768) >> 16
+        for y in range(0, a.shape[0], 7):
+            for x in range(0, a.shape[1], 5):
+                assert greys[(pid, y, x)] == expected[y, x]
+                assert masks[(pid, y, x)] == (0 if expected[y, x] > 250 else 255)

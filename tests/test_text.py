@@ -172,3 +172,64 @@ def test_two_round_top_k_equals_one_window(spark):
     got = search.top_k_per_group(df, ["g"], order, 10, ["i"], spread=8)
     ref = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy(*order))).filter("rank <= 10")
     assert sorted((r.g, r.rank, r.i) for r in got.collect()) == sorted((r.g, r.rank, r.i) for r in ref.collect())
+
+
+def _segment_reference(body: str) -> list[str]:
+    """Character-scanning statement of the segmentation rules."""
+    import unicodedata
+
+    marks, quotes = set(".?!…"), set("»”\"")
+    abbreviations = ("т. е", "т. к", "и т. д", "г", "см", "др", "Mr", "Dr", "e.g", "i.e", "etc", "St")
+
+    def is_letter(ch):
+        return unicodedata.category(ch).startswith("L")
+
+    def is_space(ch):
+        return ch.isspace()
+
+    def whole_word_before(start, word):
+        if not body[:start].endswith(word):
+            return False
+        k = start - len(word)
+        return k == 0 or not is_letter(body[k - 1])
+
+    cuts, n, i = [], len(body), 0
+    while i < n:
+        if body[i] in marks and (i == 0 or body[i - 1] not in marks):
+            start, end = i, i
+            while end < n and body[end] in marks:
+                end += 1
+            after = end + 1 if end < n and body[end] in quotes else end
+            options = [after, end] if after != end else [end]
+            blocked = any(whole_word_before(start, a) for a in abbreviations) or (
+                start >= 1 and unicodedata.category(body[start - 1]) == "Lu"
+                and (start == 1 or not is_letter(body[start - 2]))
+            )
+            for e in options:
+                k = e
+                while k < n and is_space(body[k]):
+                    k += 1
+                if not blocked and k > e and k < n and unicodedata.category(body[k]) == "Lu":
+                    cuts.append(e)
+                    break
+            i = end
+        else:
+            i += 1
+    pieces, prev = [], 0
+    for c in cuts + [n]:
+        pieces.append(body[prev:c])
+        prev = c
+    return [p.strip() for p in pieces if p.strip()]
+
+
+@pytest.mark.parametrize("which", ["small_root", "odd_root"])
+def test_segmentation_matches_reference_rules(spark, request, which):
+    root = request.getfixturevalue(which)
+    books = {r.book_id: r.body for r in jobs.current_books(spark, root).collect()}
+    got = {}
+    for r in jobs.segment_sentences(spark, root).collect():
+        got.setdefault(r.book_id, {})[r.sent_pos] = r.sentence
+    for book_id, body in books.items():
+        expected = _segment_reference(body) if body else []
+        mine = [got.get(book_id, {})[k] for k in sorted(got.get(book_id, {}))]
+        assert mine == expected, book_id
