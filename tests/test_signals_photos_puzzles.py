@@ -213,3 +213,44 @@ def test_grey_and_mask_match_numpy_on_real_photos(spark, odd_root):
             for x in range(0, a.shape[1], 5):
                 assert greys[(pid, y, x)] == expected[y, x]
                 assert masks[(pid, y, x)] == (0 if expected[y, x] > 250 else 255)
+
+
+def test_regions_use_four_connectivity():
+    mask = np.zeros((6, 6), dtype=bool)
+    mask[0:3, 0] = True
+    mask[2, 0:3] = True          # an L shape: one region
+    mask[4, 4] = mask[5, 5] = True  # diagonal neighbours: two regions
+    assert pixels.regions(mask, 1) == [(0, 0, 3, 3), (4, 4, 1, 1), (5, 5, 1, 1)]
+    assert pixels.regions(mask, 2) == [(0, 0, 3, 3)]
+
+
+def test_detector_finds_a_face_and_its_eyes(spark):
+    # A made-up image: white background, a grey face, two dark eyes.
+    img = np.full((60, 80, 3), 250, dtype=np.uint8)
+    img[12:52, 10:40] = 170
+    img[20:24, 15:21] = 40
+    img[20:24, 28:34] = 40
+    image = ("made-up", 60, 80, 3, 16, bytearray(img.tobytes()))
+    photos_df = spark.createDataFrame(
+        [(7, image)],
+        "photo_id long, image struct<origin:string,height:int,width:int,nChannels:int,mode:int,data:binary>",
+    )
+    found = pixels.detect_regions(photos_df).collect()
+    faces = [r for r in found if r.kind == "face"]
+    eyes = sorted((r.x, r.y, r.w, r.h, r.parent_id) for r in found if r.kind == "eye")
+    assert [(f.x, f.y, f.w, f.h) for f in faces] == [(10, 12, 30, 40)]
+    assert eyes == [(5, 8, 6, 4, faces[0].box_id), (18, 8, 6, 4, faces[0].box_id)]
+
+
+def test_detected_faces_agree_with_given_boxes(spark, data_dir):
+    root = f"{data_dir}/sf0.1"
+    found = photos.detect_faces_and_eyes(spark, root).filter("kind = 'face'").collect()
+    given = photos.boxes(spark, root).filter("kind = 'face'").collect()
+    by_photo = {}
+    for f in found:
+        by_photo.setdefault(f.photo_id, []).append(f)
+    inside = sum(
+        any(f.x <= g.x + g.w / 2 < f.x + f.w and f.y <= g.y + g.h / 2 < f.y + f.h for f in by_photo.get(g.photo_id, []))
+        for g in given
+    )
+    assert inside >= 0.7 * len(given)

@@ -226,3 +226,85 @@ def grey_low_rank(photos: DataFrame, factors: DataFrame, ranks) -> DataFrame:
     return flat.groupBy("photo_id").cogroup(f.groupBy("photo_id")).applyInPandas(
         _rebuild_photo(list(ranks)), GREY_APPROX_SCHEMA
     )
+
+
+# Region detection: pixels darker than FACE_GREY form face regions, pixels
+# darker than EYE_GREY inside a face form eye regions; smaller regions are noise.
+FACE_GREY = 200
+EYE_GREY = 100
+MIN_FACE_PIXELS = 200
+MIN_EYE_PIXELS = 6
+REGION_SCHEMA = "photo_id long, n int, parent_n int, kind string, x int, y int, w int, h int"
+
+
+def regions(mask: np.ndarray, min_pixels: int) -> list[tuple[int, int, int, int]]:
+    """Bounding boxes ``(x, y, w, h)`` of the 4-connected regions of ``mask``
+    with at least ``min_pixels`` pixels, ordered by position.
+
+    Each pixel starts with its own index as label; labels then take the
+    smallest label among their neighbours, with pointer jumping, until
+    nothing changes.
+    """
+    if not mask.any():
+        return []
+    h, w = mask.shape
+    none = h * w
+    label = np.where(mask, np.arange(none).reshape(h, w), none)
+    while True:
+        nxt = label.copy()
+        nxt[1:, :] = np.minimum(nxt[1:, :], label[:-1, :])
+        nxt[:-1, :] = np.minimum(nxt[:-1, :], label[1:, :])
+        nxt[:, 1:] = np.minimum(nxt[:, 1:], label[:, :-1])
+        nxt[:, :-1] = np.minimum(nxt[:, :-1], label[:, 1:])
+        nxt = np.where(mask, nxt, none)
+        flat = nxt.ravel()
+        inside = flat < none
+        flat[inside] = flat[flat[inside]]
+        nxt = flat.reshape(h, w)
+        if np.array_equal(nxt, label):
+            break
+        label = nxt
+    ys, xs = np.nonzero(mask)
+    ids, inverse, counts = np.unique(label[ys, xs], return_inverse=True, return_counts=True)
+    boxes = []
+    for k in np.nonzero(counts >= min_pixels)[0]:
+        sel = inverse == k
+        x0, x1, y0, y1 = xs[sel].min(), xs[sel].max(), ys[sel].min(), ys[sel].max()
+        boxes.append((int(x0), int(y0), int(x1 - x0 + 1), int(y1 - y0 + 1)))
+    return sorted(boxes, key=lambda b: (b[1], b[0]))
+
+
+def _detect(pdf: pd.DataFrame) -> pd.DataFrame:
+    rows = []
+    for pid, h, w, nc, data in zip(pdf["photo_id"], pdf["_h"], pdf["_w"], pdf["_nc"], pdf["_data"]):
+        img = _array(int(h), int(w), int(nc), data)
+        if img is None:
+            continue
+        g = grey_array(img)
+        n = 0
+        for fx, fy, fw, fh in regions(g < FACE_GREY, MIN_FACE_PIXELS):
+            face_n = n
+            rows.append((pid, face_n, None, "face", fx, fy, fw, fh))
+            n += 1
+            inner = g[fy:fy + fh, fx:fx + fw] < EYE_GREY
+            for ex, ey, ew, eh in regions(inner, MIN_EYE_PIXELS):
+                rows.append((pid, n, face_n, "eye", ex, ey, ew, eh))
+                n += 1
+    out = pd.DataFrame(rows, columns=["photo_id", "n", "parent_n", "kind", "x", "y", "w", "h"])
+    return out.astype({"photo_id": "int64", "n": "int32", "parent_n": "Int32", "x": "int32", "y": "int32", "w": "int32", "h": "int32"})
+
+
+def detect_regions(photos: DataFrame) -> DataFrame:
+    """Face boxes (dark regions on a light background, image coordinates) and
+    eye boxes (darker regions inside a face, relative to its top-left corner)
+    as ``(box_id, photo_id, parent_id, kind, x, y, w, h)``. Each photo is
+    searched in the task that holds it; ids are derived from the photo and
+    the region's number within it."""
+    flat = usable(_image_columns(photos))
+    found = flat.groupBy("photo_id").applyInPandas(_detect, REGION_SCHEMA)
+    return found.select(
+        F.xxhash64("photo_id", "n").alias("box_id"),
+        "photo_id",
+        F.when(F.col("parent_n").isNotNull(), F.xxhash64("photo_id", "parent_n")).alias("parent_id"),
+        "kind", "x", "y", "w", "h",
+    )

@@ -57,3 +57,8 @@ def photo_low_rank_approximation(spark: SparkSession, root: str) -> DataFrame:
         job_path(spark, root, "photo_singular_values")
     )
     return pixels.grey_low_rank(pics, factors, matrix.LOW_RANKS)
+
+
+def detect_faces_and_eyes(spark: SparkSession, root: str) -> DataFrame:
+    """Face boxes in every photo and eye boxes within each face."""
+    return pixels.detect_regions(photos(spark, root))
