@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from verst import __version__
+
 POINTER = "_current"
 
 
@@ -31,10 +33,12 @@ def job_path(spark: SparkSession, input_root: str, name: str) -> str:
     """A stable folder for table ``name`` derived from the input folder.
 
     Output of jobs over different inputs never collides because the input
-    folder is part of the path (as a short digest).
+    folder is part of the path (as a short digest). The library version is
+    part of it too: streaming state and saved tables of one version are
+    never resumed by another whose jobs may differ.
     """
     digest = hashlib.sha1(input_root.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{shared_root(spark)}/verst/{digest}/{name}"
+    return f"{shared_root(spark)}/verst/{__version__}/{digest}/{name}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
