@@ -66,8 +66,8 @@ FROM agree a JOIN sol s USING (grid_id) LEFT JOIN clash c USING (grid_id)"""
 
 def _key_report(table: str, key: str) -> str:
     return f"""
-SELECT '{table}' AS table_name, sum(rows) AS n_rows, count(*) AS n_keys,
-       sum(rows) - count(*) AS n_extra, count(*) FILTER (WHERE variants > 1) AS n_conflicts
+SELECT '{table}' AS table_name, CAST(sum(rows) AS BIGINT) AS n_rows, count(*) AS n_keys,
+       CAST(sum(rows) - count(*) AS BIGINT) AS n_extra, count(*) FILTER (WHERE variants > 1) AS n_conflicts
 FROM (
     SELECT {key}, count(*) AS variants, sum(c) AS rows
     FROM (SELECT *, count(*) AS c FROM {table} GROUP BY ALL)

@@ -115,7 +115,7 @@ TOP_GENDER_ANSWERS_SQL = "WITH" + _GENDER + "\nSELECT * FROM gender"
 
 TOP_GENDER_ANSWERS_MERGED_SQL = "WITH" + _GENDER + """
 SELECT CAST(row_number() OVER (ORDER BY n DESC, value) AS INTEGER) AS rank, value, n
-FROM (SELECT value, sum(n) AS n FROM gender GROUP BY value)
+FROM (SELECT value, CAST(sum(n) AS BIGINT) AS n FROM gender GROUP BY value)
 ORDER BY n DESC, value LIMIT 6"""
 
 DURATION_OUTLIERS_BY_COUNTRY_SQL = "WITH" + _DURATIONS + f""",
