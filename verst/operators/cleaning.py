@@ -18,6 +18,12 @@ from verst.functions.strings import has_unicode_digit, normalize_answer, null_if
 QUESTION_ROW = 0
 
 
+def shape(df: DataFrame, id_col: str | None = "row_id") -> DataFrame:
+    """One row: ``n_rows`` and ``n_columns`` (not counting ``id_col``)."""
+    n_columns = len([c for c in df.columns if c != id_col])
+    return df.agg(F.count("*").alias("n_rows")).select("n_rows", F.lit(n_columns).alias("n_columns"))
+
+
 def blank_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Missing-value markers in ``columns`` become null."""
     return df.select(*[null_if_missing(F.col(c)).alias(c) if c in columns else F.col(c) for c in df.columns])

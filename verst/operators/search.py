@@ -68,8 +68,9 @@ def coarsen_postings(postings: DataFrame, unit: Sequence[str]) -> DataFrame:
 
 def posting_lists(postings: DataFrame, unit: Sequence[str] = SENTENCE) -> DataFrame:
     """List view of the index: each word with its ascending, repeat-free list
-    of units and the list length ``df``."""
-    units = F.sort_array(F.collect_set(F.struct(*unit)))
+    of units and the list length ``df``. Postings hold each (word, unit) once,
+    so the list needs no deduplication, only sorting."""
+    units = F.sort_array(F.collect_list(F.struct(*unit)))
     return postings.groupBy("word").agg(units.alias("sentences")).select(
         "word", F.size("sentences").cast("bigint").alias("df"), "sentences"
     )

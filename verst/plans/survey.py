@@ -115,12 +115,7 @@ def survey_shape(spark: SparkSession, root: str) -> DataFrame:
     responses = cleaning.drop_question_row(patch_survey_choices(spark, root))
     cleaned = _cleaned(spark, root, write=False)
     stages = [("choice", choice), ("free", free), ("responses", responses), ("cleaned", cleaned)]
-    parts = [
-        df.agg(F.count("*").alias("n_rows")).select(
-            F.lit(name).alias("stage"), "n_rows", F.lit(len(df.columns) - 1).alias("n_columns")
-        )
-        for name, df in stages
-    ]
+    parts = [cleaning.shape(df).select(F.lit(name).alias("stage"), "n_rows", "n_columns") for name, df in stages]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
