@@ -131,6 +131,10 @@ def _set_hits(
     queries = _query_sets(queries, qid, words)
     sets = queries.select("_set_id", "_set").dropDuplicates(["_set_id"])
     set_words = sets.select("_set_id", F.size("_set").alias("_k"), F.explode("_set").alias("word"))
+    # Only postings of words some query asks for take part; the semi-join
+    # is broadcast when the query vocabulary is small, so the rest of the
+    # index is read once and never shuffled.
+    postings = postings.select("word", *unit).join(set_words.select("word").distinct(), "word", "left_semi")
     doc_freq = postings.groupBy("word").agg(F.count("*").alias("_df"))
     scored = set_words.join(doc_freq, "word", "left")
     per_set = scored.groupBy("_set_id", "_k").agg(
@@ -140,10 +144,10 @@ def _set_hits(
     seeds = per_set.filter(F.col("_found") == F.col("_k")).select(
         "_set_id", "_k", F.col("_rarest").alias("word")
     )
-    candidates = seeds.join(postings.select("word", *unit), "word").drop("word")
+    candidates = seeds.join(postings, "word").drop("word")
     checks = candidates.join(set_words.drop("_k"), "_set_id")
     hits = (
-        checks.join(postings.select("word", *unit), ["word", *unit], "left_semi")
+        checks.join(postings, ["word", *unit], "left_semi")
         .groupBy("_set_id", *unit)
         .agg(F.count("*").alias("_hits"), F.first("_k").alias("_k"))
         .filter(F.col("_hits") == F.col("_k"))
