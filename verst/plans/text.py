@@ -147,10 +147,14 @@ def book_tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
     return search.tfidf(book_postings(spark, root), unit=BOOK)
 
 
-def term_weight_lookup(spark: SparkSession, root: str, requests: DataFrame) -> DataFrame:
+def term_weight_lookup(
+    spark: SparkSession, root: str, requests: DataFrame, index: DataFrame | None = None
+) -> DataFrame:
     """Sentence tf-idf weights for ``requests`` (``book_id``, ``sent_pos``,
-    ``word``); a null word asks for all words of the sentence."""
-    return search.term_weights(sentence_tfidf_weights(spark, root), requests)
+    ``word``); a null word asks for all words of the sentence. ``index`` is
+    a saved sentence index to weigh from; by default one is built."""
+    postings = index if index is not None else sentence_postings(spark, root)
+    return search.term_weights(search.tfidf(postings), requests)
 
 
 def ranked_sentence_search(spark: SparkSession, root: str) -> DataFrame:
