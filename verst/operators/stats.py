@@ -21,14 +21,27 @@ def usable_pairs(df: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
 
 
 def moments(df: DataFrame, x: str = "x", y: str = "y", by: Sequence[str] = ()) -> DataFrame:
-    """Count, means, population variances and population covariance."""
-    return usable_pairs(df, x, y).groupBy(*by).agg(
+    """Count, means, population variances and population covariance.
+
+    Each group is first shifted by its own smallest x and y, so the moments
+    are computed on small differences (exact when values lie close
+    together, as x near 1e9 with a spread of a few units does) and do not
+    depend on the order partial aggregates are merged in. The per-group
+    shift is a small aggregate joined back by group.
+    """
+    pts = usable_pairs(df, x, y)
+    ref = pts.groupBy(*by).agg(F.min(x).alias("_x0"), F.min(y).alias("_y0"))
+    shifted = pts.join(ref, list(by)) if by else pts.withColumn(
+        "_ref", ref.select(F.struct("_x0", "_y0")).scalar()
+    ).select("*", F.col("_ref._x0").alias("_x0"), F.col("_ref._y0").alias("_y0"))
+    dx, dy = F.col(x) - F.col("_x0"), F.col(y) - F.col("_y0")
+    return shifted.groupBy(*by).agg(
         F.count("*").alias("n"),
-        F.avg(x).alias("mean_x"),
-        F.avg(y).alias("mean_y"),
-        F.var_pop(x).alias("var_x"),
-        F.var_pop(y).alias("var_y"),
-        F.covar_pop(x, y).alias("cov_xy"),
+        (F.first("_x0") + F.avg(dx)).alias("mean_x"),
+        (F.first("_y0") + F.avg(dy)).alias("mean_y"),
+        F.var_pop(dx).alias("var_x"),
+        F.var_pop(dy).alias("var_y"),
+        F.covar_pop(dx, dy).alias("cov_xy"),
     )
 
 

@@ -9,11 +9,14 @@ pts AS (
     )
     WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)
 ),
+r AS (SELECT series, min(x) AS x0, min(y) AS y0 FROM pts GROUP BY series),
 m AS (
-    SELECT series, count(*) AS n, avg(x) AS mean_x, avg(y) AS mean_y,
-           var_pop(x) AS var_x, var_pop(y) AS var_y, covar_pop(x, y) AS cov_xy,
-           min(x) AS lo, max(x) AS hi
-    FROM pts GROUP BY series
+    SELECT p.series, count(*) AS n,
+           any_value(r.x0) + avg(p.x - r.x0) AS mean_x, any_value(r.y0) + avg(p.y - r.y0) AS mean_y,
+           var_pop(p.x - r.x0) AS var_x, var_pop(p.y - r.y0) AS var_y,
+           covar_pop(p.x - r.x0, p.y - r.y0) AS cov_xy,
+           min(p.x) AS lo, max(p.x) AS hi
+    FROM pts p JOIN r USING (series) GROUP BY p.series
 ),
 lines AS (
     SELECT series, n, lo, hi,
