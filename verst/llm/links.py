@@ -12,10 +12,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from verst.storage import shared_root
 
+FILTER_BITS = 1 << 26
+
 
 def saved(df: DataFrame) -> DataFrame:
     """Write ``df`` once into the session's shared folder and read it back, so
@@ -25,6 +27,29 @@ def saved(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def may_be_in(ids: DataFrame, column: str) -> Column:
+    """A test of ``column`` that every id of the one-column table ``ids`` passes, and few others.
+
+    A bit map of fixed size travels to all tasks, so rows that a join would
+    drop need not be shuffled for it. With very many ids more rows pass; the
+    join that follows decides.
+    """
+    (name,) = ids.columns
+    bit = F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(FILTER_BITS))
+    words = ids.select(bit.alias("b")).groupBy(F.shiftright("b", 6).alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(b % 64 as int))")).alias("bits")
+    ).toArrow()
+    table = np.zeros(FILTER_BITS // 64, np.int64)
+    table[words.column("at").to_numpy()] = words.column("bits").to_numpy()
+
+    @F.arrow_udf("boolean")
+    def test(bits: pa.Array) -> pa.Array:
+        at = bits.to_numpy()
+        return pa.array(((table[at >> 6] >> (at & 63)) & 1).astype(bool))
+
+    return test(F.pmod(F.xxhash64(F.col(column).cast("long")), F.lit(FILTER_BITS)))
+
+
 def cells(rows: DataFrame, group: str, member: str, block_rows: int) -> DataFrame:
     """Deal the rows of groups with two members or more into comparison cells.
 

@@ -31,6 +31,7 @@ from verst.llm.links import (
     comparable,
     connected_components,
     local_roots,
+    may_be_in,
     saved,
     spans,
     whole_cells,
@@ -212,7 +213,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     clusters = saved(connected_components(likely))
     clusters = clusters.union(clusters.select(F.col("component").alias("id"), "component").distinct())
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    chosen = texts.join(clusters.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster")), "doc_id")
+    chosen = texts.where(may_be_in(clusters.select("id"), "doc_id")).join(clusters.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster")), "doc_id")
     sets = saved(full_sets(chosen.select("doc_id", "cluster", "text"), shingle_words))
     confirmed = by_cell(cells(sets, "cluster", "doc_id", SET_BLOCK)).mapInArrow(_similar(percent), "a long, b long")
     joined = connected_components(confirmed)
