@@ -16,14 +16,14 @@ SLICE_BYTES = 2 << 20
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
-def byte_classes(separators: bytes | None = None) -> np.ndarray:
-    """Per byte value: 0 for a separator, else the lower-cased byte plus one.
+def byte_classes(separators: bytes | None = None, lower: bool = True) -> np.ndarray:
+    """Per byte value: 0 for a separator, else the byte plus one, lower-cased if asked for.
 
     Without ``separators``, everything but ASCII letters and digits and the
     bytes of non-ASCII characters separates words.
     """
     codes = np.arange(1, 257, dtype=np.uint64)
-    codes[65:91] += 32
+    codes[65:91] += 32 * lower
     if separators is None:
         kept = np.zeros(256, bool)
         kept[48:58] = kept[65:91] = kept[97:123] = kept[128:] = True
@@ -69,7 +69,7 @@ class Words:
     """Hashes of all words of a column of texts.
 
     ``hashes[bounds[i]:bounds[i + 1]]`` are those of text i, in order; ``starts``
-    and ``ends`` are the words' byte positions and ``origins`` the texts' own.
+    and ``ends`` are the words' positions in the bytes ``raw``, ``origins`` the texts' own.
     """
 
     def __init__(self, texts: pa.Array, classes: np.ndarray = BLANK_SEPARATED):
@@ -77,7 +77,7 @@ class Words:
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = texts.buffers()[2]
         raw = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data else np.zeros(0, np.uint8)
-        self.origins = offsets - offsets[0]
+        self.raw, self.origins = raw, offsets - offsets[0]
         codes = classes[raw]
         inside = np.zeros(len(raw) + 2, bool)
         np.not_equal(codes, 0, out=inside[1:-1])

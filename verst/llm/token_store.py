@@ -34,7 +34,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from verst.llm.links import saved
-from verst.llm.shingles import slices
+from verst.llm.shingles import BASE, Words, byte_classes, slices
 from verst.sources.tables import read_table
 
 MAGIC = b"VTS1"
@@ -99,8 +99,10 @@ def decode_block(state: np.ndarray, words: np.ndarray, n: int, freq: np.ndarray,
 
 
 def write_segment(doc_ids: list[int], sizes: list[int], ids: np.ndarray) -> bytes:
-    distinct, symbols, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    freq = frequencies(counts)
+    counts = np.bincount(ids)
+    distinct = np.flatnonzero(counts)
+    freq = frequencies(counts[distinct])
+    symbols = (np.cumsum(counts > 0) - 1)[ids]
     heads, bodies = [], []
     for at in range(0, len(ids), BLOCK_IDS):
         state, words = encode_block(symbols[at : at + BLOCK_IDS], freq)
@@ -141,10 +143,11 @@ def read_segment(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 class Encoder:
     """Byte-level BPE ids of many texts.
 
-    This kind of tokenizer never joins characters across a single space between
-    two words, so each distinct word goes through the tokenizer once and texts
-    are put together from the known ids. Texts with other white space next to a
-    space are encoded as they are.
+    This kind of tokenizer never joins characters across a single blank between
+    two words, or a letter with a comma or full stop after it. So each distinct
+    word goes through the tokenizer once, and texts are put together from the
+    known ids. Texts with white space at an end or twice in a row are encoded
+    as they are.
     """
 
     def __init__(self, path: str):
@@ -152,7 +155,9 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        #: Ids of words after a space, and of words after a line break with the break.
         self.known: dict[str, bytes] = {}
+        self.line, self.comma, self.stop = (self.plain([c])[0] for c in "\n,.")
 
     @classmethod
     def of(cls, path: str) -> "Encoder":
@@ -166,61 +171,70 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, np.uint32).tobytes() for e in found]
 
-    def learn(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of words without line breaks, many to one call with a line break between them."""
-        line = self.tokenizer.encode("\n", add_special_tokens=False).ids
-        out = {}
-        for at in range(0, len(words), 512):
-            part = words[at : at + 512]
-            ids = np.array(self.tokenizer.encode("\n".join(part), add_special_tokens=False).ids, np.uint32)
-            cuts = np.flatnonzero(ids == line[0])
-            if len(cuts) != len(part) - 1:
-                out.update(zip(part, self.plain(part)))
-                continue
-            starts, ends = [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]
-            out.update((w, ids[a:b].tobytes()) for w, a, b in zip(part, starts, ends))
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of new words, many to one call with a line break between them."""
+        ends = {",": self.comma, ".": self.stop}
+        marked = [w for w in words if w[-1] in ends and w[-2:-1].isalpha()]
+        cores = {w[:-1] for w in marked}.difference(self.known)
+        todo = list(cores.union(words).difference(marked))
+        for at in range(0, len(todo), 512):
+            part = todo[at : at + 512]
+            asked = [w[1:] if w[0] == "\n" else " " + w for w in part]
+            ids = self.plain(["\n".join(asked)])[0]
+            cuts = np.flatnonzero(np.frombuffer(ids, np.uint32) == np.frombuffer(self.line, np.uint32)) * 4
+            found = [ids[a:b] for a, b in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(ids)])]
+            if len(found) != len(part):
+                found = self.plain(asked)
+            self.known.update((w, self.line + i if w[0] == "\n" else i) for w, i in zip(part, found))
+        self.known.update((w, self.known[w[:-1]] + ends[w[-1]]) for w in marked)
+
+    def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        words = Words(texts, UNCHANGED)
+        whole = oddly_spaced(words.raw, words.origins).tolist()
+        starts, ends = words.starts, words.ends
+        # Words at the start of a text count as words after a line break; the break's id is dropped below.
+        after_line = np.ones(len(starts), bool)
+        after_line[starts > 0] = words.raw[starts[starts > 0] - 1] == ord("\n")
+        opening = words.bounds[:-1][np.diff(words.bounds) > 0]
+        after_line[opening] = True
+        keys, first, which = np.unique(words.hashes * np.uint64(2) + after_line + (ends - starts).astype(np.uint64) * np.uint64(BASE),
+                                       return_index=True, return_inverse=True)
+        data = words.raw.tobytes()
+        distinct = [("\n" if line else "") + data[a:b].decode()
+                    for line, a, b in zip(after_line[first].tolist(), starts[first].tolist(), ends[first].tolist())]
+        if len(self.known) > REMEMBERED:  # start again, so that memory stays bounded
+            self.known.clear()
+        self.learn([w for w in distinct if w not in self.known])
+        coded = [self.known[w] for w in distinct]
+        size = np.array([len(c) // 4 for c in coded], int)
+        table, place = np.frombuffer(b"".join(coded), np.uint32), np.cumsum(size) - size
+        size, place = size[which], place[which]
+        size[opening] -= 1
+        place[opening] += 1
+        stops = np.concatenate([[0], np.cumsum(size)])
+        ids = table[np.repeat(place - stops[:-1], size) + np.arange(stops[-1])]
+        cuts = stops[words.bounds].tolist()
+        out = [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+        for i, found in zip(whole, self.plain([texts[i].as_py() or "" for i in whole])):
+            out[i] = np.frombuffer(found, np.uint32)
         return out
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        split, whole = [], []
-        for i, text in enumerate(texts):
-            if not text or text[0].isspace() or text[-1].isspace() or _mixed_space(text):
-                whole.append(i)
-            else:
-                split.append((i, text.replace(" ", "\0 ").split("\0")))
-        fresh = set().union(*(words for _, words in split)).difference(self.known)
-        lines = {w for w in fresh if "\n" in w}
-        known = self.known
-        new = self.learn(list(fresh - lines))
-        lines = list(lines)
-        new.update(zip(lines, self.plain(lines)))
-        if len(known) + len(new) <= REMEMBERED:
-            known.update(new)
-        else:
-            known = {**known, **new} if len(new) > len(known) else _Both(known, new)
-        out: list[bytes] = [b""] * len(texts)
-        for i, words in split:
-            out[i] = b"".join(map(known.__getitem__, words))
-        for i, ids in zip(whole, self.plain([texts[i] for i in whole])):
-            out[i] = ids
-        return out
-
-
-class _Both(dict):
-    """Looks a word up in a batch's own words, then in the remembered ones."""
-
-    def __init__(self, known: dict, new: dict):
-        super().__init__(new)
-        self.known = known
-
-    def __missing__(self, word: str) -> bytes:
-        return self.known[word]
 
+UNCHANGED = byte_classes(b" \n", lower=False)
+#: Of ASCII, what counts as white space for a tokenizer or for Python.
+SPACE = np.isin(np.arange(256), [*range(9, 14), *range(28, 33)])
+#: First bytes of characters among which there is other white space.
+WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
-def _mixed_space(text: str) -> bool:
-    import re
 
-    return re.search(r"\s | \s|\0", text) is not None
+def oddly_spaced(raw: np.ndarray, origins: np.ndarray) -> np.ndarray:
+    """Texts with white space at an end or twice in a row, or with characters that may be wide spaces."""
+    space = SPACE[raw]
+    at = np.flatnonzero((space[1:] & space[:-1]) | WIDE_SPACE[raw[1:]])
+    found = np.searchsorted(origins, at + 1, side="right") - 1
+    filled = np.flatnonzero(np.diff(origins))
+    first, last = origins[filled], origins[filled + 1] - 1
+    return np.union1d(found, filled[space[first] | space[last] | WIDE_SPACE[raw[first]]])
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
@@ -228,14 +242,14 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataF
     the table read back, as ``(first_id, n_ids, segment)``."""
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = Encoder.of(tokenizer), np.array([end_id], np.uint32).tobytes()
+        encode, end = Encoder.of(tokenizer), np.array([end_id], np.uint32)
         doc_ids: list[int] = []
-        coded: list[bytes] = []
+        coded: list[np.ndarray] = []
         held = 0
 
         def segment() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(coded), np.uint32)
-            data = write_segment(doc_ids, [len(c) // 4 for c in coded], ids)
+            ids = np.concatenate(coded)
+            data = write_segment(doc_ids, [len(c) + 1 for c in coded[::2]], ids)
             return pa.RecordBatch.from_arrays(
                 [pa.array([doc_ids[0]], pa.int64()), pa.array([len(ids)], pa.int64()), pa.array([data], pa.binary())],
                 ["first_id", "n_ids", "segment"],
@@ -243,10 +257,10 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataF
 
         for batch in batches:
             for part in slices(batch):
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(part.column("text").to_pylist())):
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(part.column("text"))):
                     doc_ids.append(doc_id)
-                    coded.append(ids + end)
-                    held += len(ids) // 4 + 1
+                    coded += [ids, end]
+                    held += len(ids) + 1
                     if held >= SEGMENT_IDS:
                         yield segment()
                         doc_ids, coded, held = [], [], 0
