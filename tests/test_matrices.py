@@ -150,3 +150,9 @@ def test_neighbour_sums_small_cases(spark):
 def test_jobs_match_reference_sql(spark, request, name, which):
     root = request.getfixturevalue(which)
     assert_matches_sql(getattr(jobs, name)(spark, root), root, MATRIX_SQL[name], rel=1e-9, abs_=1e-7)
+
+
+def test_fill_chosen_column(spark):
+    cells = spark.createDataFrame([(1, i, j, 1.0) for i in range(2) for j in range(3)], "matrix_id long, i long, j int, v double")
+    assert {r.j for r in matrix.fill_column(cells, 5.0, column=0).filter("v = 5").collect()} == {0}
+    assert matrix.fill_column(cells, 5.0, column=7).filter("v = 5").count() == 0

@@ -254,3 +254,13 @@ def test_detected_faces_agree_with_given_boxes(spark, data_dir):
         for g in given
     )
     assert inside >= 0.7 * len(given)
+
+
+def test_only_one_json_object_with_two_strings_of_digits_is_a_payload(spark):
+    grid = "1" * 81
+    good = f'{{"puzzle": "{grid}", "solution": "{grid}"}}'
+    bad = [good + " tail", good + "," + good, good.replace('"', "'"), good.replace(f'"{grid}"', grid),
+           good.replace(grid, grid + "\\n"), good.replace("1", "x"), good[:-1], "null", "", None]
+    rows = [(i, p) for i, p in enumerate([good, *bad])]
+    parsed = checks.parse_payloads(spark.createDataFrame(rows, "grid_id long, payload string"))
+    assert [r.valid for r in parsed.orderBy("grid_id").collect()] == [True] + [False] * len(bad)

@@ -112,3 +112,14 @@ def test_strict_integer_cast(spark):
     assert [r.t for r in cleaning.to_integer(bad, "t", strict=False).collect()] == [12, None]
     with pytest.raises(Exception):
         cleaning.to_integer(bad, "t").collect()
+
+
+def test_24_bit_recordings_keep_sign_and_scale(spark, scratch):
+    values = [0, 1, -1, 8388607, -8388608, 4194304]
+    with wave.open(os.path.join(scratch, "deep.wav"), "wb") as w:
+        w.setnchannels(1)
+        w.setsampwidth(3)
+        w.setframerate(8000)
+        w.writeframes(b"".join(v.to_bytes(3, "little", signed=True) for v in values))
+    got = files.read_samples(spark, scratch).orderBy("idx").collect()
+    assert [r.amp for r in got] == [v / 8388608 for v in values]

@@ -107,9 +107,10 @@ def test_segmentation_rules(spark):
     ]
 
 
-def test_remove_stopwords_long_list_path(spark, monkeypatch):
-    monkeypatch.setattr(text, "INLINE_STOP_LIST_LIMIT", 0)
-    _, _, clean = _pipeline(spark, "War and peace. Peace, peace now! The. Кто-то saw WAR?", ["and", "the"])
+@pytest.mark.parametrize("others", [0, 12_000])
+def test_remove_stopwords_with_short_and_long_lists(spark, others):
+    stop_words = ["and", "the", *[f"other{i}" for i in range(others)]]
+    _, _, clean = _pipeline(spark, "War and peace. Peace, peace now! The. Кто-то saw WAR?", stop_words)
     got = {(r.sent_pos, tuple(r.tokens)) for r in clean.collect()}
     assert got == {(0, ("war", "peace")), (1, ("peace", "peace", "now")), (2, ()), (3, ("кто", "то", "saw", "war"))}
 

@@ -20,8 +20,7 @@ SIDE = 9
 BOX = 3
 N_CELLS = SIDE * SIDE
 # A grid as text: exactly 81 ASCII digits, row by row, 0 for blank.
-GRID_TEXT = r"^[0-9]{81}$"
-PAYLOAD_SCHEMA = "puzzle string, solution string"
+GRID_TEXT = r"\A[0-9]{81}\z"
 
 
 def sudoku_groupings() -> list[tuple[str, Column]]:
@@ -32,11 +31,21 @@ def sudoku_groupings() -> list[tuple[str, Column]]:
 
 def parse_payloads(payloads: DataFrame, key: str = "grid_id", col: str = "payload") -> DataFrame:
     """``(key, puzzle, solution, valid)`` per payload; valid when the payload
-    is a JSON object whose ``puzzle`` and ``solution`` are both 81-digit
-    strings. Repeated rows under one key are one payload."""
-    parsed = payloads.dropDuplicates([key]).select(key, col, F.from_json(F.col(col), PAYLOAD_SCHEMA).alias("_p"))
-    puzzle, solution = F.col("_p.puzzle"), F.col("_p.solution")
-    valid = F.coalesce(puzzle.rlike(GRID_TEXT) & solution.rlike(GRID_TEXT), F.lit(False))
+    is one JSON object, with nothing after it, whose ``puzzle`` and
+    ``solution`` are both strings of 81 digits. Repeated rows under one key
+    are one payload."""
+    # Inside brackets, text after the object is a syntax error or a second element.
+    parsed = payloads.dropDuplicates([key]).select(
+        key, col, F.try_parse_json(F.concat(F.lit("["), F.col(col), F.lit("]"))).alias("_p")
+    )
+
+    def member(name: str) -> Column:
+        found = F.try_variant_get("_p", f"$[0].{name}", "variant")
+        return F.when(F.schema_of_variant(found) == "STRING", found.cast("string"))
+
+    puzzle, solution = member("puzzle"), member("solution")
+    alone = F.try_variant_get("_p", "$[1]", "variant").isNull()
+    valid = F.coalesce(alone & puzzle.rlike(GRID_TEXT) & solution.rlike(GRID_TEXT), F.lit(False))
     return parsed.select(key, col, puzzle.alias("puzzle"), solution.alias("solution"), valid.alias("valid"))
 
 

@@ -88,7 +88,7 @@ def value_counts(df: DataFrame, col: str, dropna: bool = False) -> DataFrame:
 def distinct_count(df: DataFrame, col: str) -> DataFrame:
     """Distinct values, all nulls together counting as one value."""
     return df.agg(
-        (F.count_distinct(col) + F.max(F.col(col).isNull().cast("int"))).cast("bigint").alias("n_distinct")
+        (F.count_distinct(col) + F.coalesce(F.max(F.col(col).isNull().cast("int")), F.lit(0))).cast("bigint").alias("n_distinct")
     )
 
 

@@ -65,9 +65,13 @@ def zero_columns(cells: DataFrame) -> DataFrame:
     return column_stats(cells).filter(F.col("_zero")).select("matrix_id", "j")
 
 
-def fill_column(cells: DataFrame, value: float = 0.0) -> DataFrame:
-    """Set every cell of each matrix's middle column, ``floor(n_cols / 2)``,
-    to ``value``."""
+def fill_column(cells: DataFrame, value: float = 0.0, column: int | None = None) -> DataFrame:
+    """Set every cell of one column of each matrix to ``value``: of ``column``,
+    or else of the middle one, ``floor(n_cols / 2)``. Matrices without that
+    column stay as they are."""
+    if column is not None:
+        filled = F.when(F.col("j") == column, F.lit(value).cast("double")).otherwise(F.col("v"))
+        return cells.select("matrix_id", "i", "j", filled.alias("v"))
     middle = cells.groupBy("matrix_id").agg(
         F.floor(F.count_distinct("j") / 2).cast("int").alias("_j0")
     )

@@ -20,10 +20,6 @@ from verst.functions.strings import (
 )
 from verst.storage import materialize
 
-# A stop list up to this many entries is inlined into every task as one
-# array; a longer one is applied with a join instead.
-INLINE_STOP_LIST_LIMIT = 10_000
-
 # Abbreviations after which a full stop does not end a sentence, as written
 # (case sensitive, each as a whole word).
 ABBREVIATIONS = ("т. е", "т. к", "и т. д", "г", "см", "др", "Mr", "Dr", "e.g", "i.e", "etc", "St")
@@ -123,27 +119,19 @@ def remove_stopwords(
 ) -> DataFrame:
     """Drop tokens equal to a stop entry, keeping order and repeats.
 
-    The stop list is counted first: a short list becomes one array, computed
-    once as a scalar subquery and shipped with every task; a long one goes
-    through a join on exploded tokens and the survivors are put back in order.
+    Tokens meet the stop list as rows, whatever its length, and go back into
+    their sentence in order. A sentence of stop words only keeps an empty list.
     """
-    n_stop = stop_words.count()
-    if n_stop <= INLINE_STOP_LIST_LIMIT:
-        stop = stop_words.agg(F.collect_set("word")).scalar()
-        return (
-            sentences.withColumn("_stop", stop)
-            .withColumn(col, F.filter(F.col(col), lambda t: ~F.array_contains(F.col("_stop"), t)))
-            .drop("_stop")
-        )
-    exploded = sentences.select(*key, F.posexplode(col).alias("_p", "_w"))
-    kept = exploded.join(stop_words.select(F.col("word").alias("_w")), "_w", "left_anti")
-    regrouped = kept.groupBy(*key).agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("_p", "_w"))), lambda s: s["_w"]).alias("_kept")
-    )
+    others = [c for c in sentences.columns if c not in (*key, col)]
+    stop = stop_words.select(F.col("word").alias("_w")).distinct().withColumn("_stop", F.lit(True))
+    kept = F.when(F.col("_stop").isNull() & F.col("_w").isNotNull(), F.struct("_p", "_w"))
     return (
-        sentences.join(regrouped, list(key), "left")
-        .withColumn(col, F.coalesce(F.col("_kept"), F.array().cast("array<string>")))
-        .drop("_kept")
+        sentences.select(*key, *others, F.posexplode_outer(col).alias("_p", "_w"))
+        .join(stop, "_w", "left")
+        .groupBy(*key)
+        .agg(F.sort_array(F.collect_list(kept)).alias("_kept"), *[F.first(c).alias(c) for c in others])
+        .withColumn(col, F.transform("_kept", lambda t: t["_w"]))
+        .select(sentences.columns)
     )
 
 

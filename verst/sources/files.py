@@ -55,6 +55,9 @@ def _decode_wav(content: bytes) -> tuple[np.ndarray, int]:
         x = (np.frombuffer(raw, dtype=np.uint8).astype(float) - 128.0) / 128.0
     elif width == 2:
         x = np.frombuffer(raw, dtype="<i2").astype(float) / 32768.0
+    elif width == 3:
+        low, middle, high = np.frombuffer(raw, dtype=np.uint8).reshape(-1, 3).T.astype(np.int32)
+        x = (low | middle << 8 | (high.astype(np.int8).astype(np.int32) << 16)) / 8388608.0
     elif width == 4:
         x = np.frombuffer(raw, dtype="<i4").astype(float) / 2147483648.0
     else:
