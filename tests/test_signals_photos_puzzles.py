@@ -264,3 +264,16 @@ def test_only_one_json_object_with_two_strings_of_digits_is_a_payload(spark):
     rows = [(i, p) for i, p in enumerate([good, *bad])]
     parsed = checks.parse_payloads(spark.createDataFrame(rows, "grid_id long, payload string"))
     assert [r.valid for r in parsed.orderBy("grid_id").collect()] == [True] + [False] * len(bad)
+
+
+def test_photos_cut_short_are_listed_and_not_unpacked(spark):
+    # Photos made up for the test: a whole one, one that lacks a byte, one without data.
+    rows = [(i, ("", 2, 2, 3, 16, d)) for i, d in enumerate([bytes(range(12)), bytes(11), None])]
+    schema = "photo_id long, image struct<origin:string,height:int,width:int,nChannels:int,mode:int,data:binary>"
+    photos = spark.createDataFrame(rows, schema)
+    assert [tuple(r) for r in pixels.cut_short(photos).orderBy("photo_id").collect()] == [(1, 12, 11), (2, 12, 0)]
+    got = pixels.decode_pixels(photos)
+    assert sorted(tuple(r)[:6] for r in got.collect()) == [
+        (0, y, x, 6 * y + 3 * x + 2, 6 * y + 3 * x + 1, 6 * y + 3 * x) for y in (0, 1) for x in (0, 1)
+    ]
+    assert "Exchange" not in got._jdf.queryExecution().toString()

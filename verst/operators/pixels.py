@@ -9,8 +9,11 @@ masks, joins of boxes) is plain Spark expressions.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,9 +34,22 @@ def _image_columns(photos: DataFrame) -> DataFrame:
     )
 
 
+SIZED = "_h > 0 and _w > 0 and _nc in (1, 3, 4)"
+EXPECTED_BYTES = "bigint(_h) * _w * _nc"
+FOUND_BYTES = "bigint(coalesce(octet_length(_data), 0))"
+
+
 def usable(photos_flat: DataFrame) -> DataFrame:
-    """Images that decoded: positive size and 1, 3 or 4 channels."""
-    return photos_flat.filter((F.col("_h") > 0) & (F.col("_w") > 0) & F.col("_nc").isin(1, 3, 4))
+    """Images that decoded: positive size, 1, 3 or 4 channels, and a byte for
+    every channel of every pixel."""
+    return photos_flat.filter(f"{SIZED} and {FOUND_BYTES} >= {EXPECTED_BYTES}")
+
+
+def cut_short(photos: DataFrame) -> DataFrame:
+    """Images whose data ends before their last pixel: ``(photo_id,
+    expected_bytes, found_bytes)``. They cannot be unpacked."""
+    short = _image_columns(photos).filter(f"{SIZED} and {FOUND_BYTES} < {EXPECTED_BYTES}")
+    return short.selectExpr("photo_id", f"{EXPECTED_BYTES} as expected_bytes", f"{FOUND_BYTES} as found_bytes")
 
 
 def _array(h: int, w: int, nc: int, data) -> np.ndarray | None:
@@ -51,35 +67,43 @@ def _rgba(img: np.ndarray):
     return img[:, :, 2], img[:, :, 1], img[:, :, 0], a
 
 
-def _pixel_frame(photo_id: int, img: np.ndarray, y0: int = 0, x0: int = 0) -> dict:
-    r, g, b, a = _rgba(img)
-    h, w = r.shape
-    yy, xx = np.meshgrid(np.arange(h, dtype=np.int32) + y0, np.arange(w, dtype=np.int32) + x0, indexing="ij")
-    alpha = pd.array(a.ravel().astype(np.int32) if a is not None else [pd.NA] * (h * w), dtype="Int32")
-    return {
-        "y": yy.ravel(), "x": xx.ravel(),
-        "r": r.ravel().astype(np.int32), "g": g.ravel().astype(np.int32), "b": b.ravel().astype(np.int32),
-        "a": alpha,
-    }
+#: Pixels that a task turns into rows at a time.
+PIXELS_AT_ONCE = 1 << 20
 
 
-def _unpack(pdf: pd.DataFrame) -> pd.DataFrame:
-    frames = []
-    for pid, h, w, nc, data in zip(pdf["photo_id"], pdf["_h"], pdf["_w"], pdf["_nc"], pdf["_data"]):
-        img = _array(int(h), int(w), int(nc), data)
-        if img is not None:
-            frames.append(pd.DataFrame({"photo_id": pid, **_pixel_frame(pid, img)}))
-    if not frames:
-        return pd.DataFrame({c: pd.Series(dtype="Int64") for c in ("photo_id", "y", "x", "r", "g", "b", "a")})
-    return pd.concat(frames, ignore_index=True)
+def _unpack_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pixel rows of image lines ``(photo_id, y, width, channels, bytes)``."""
+    for batch in batches:
+        widths, channels = (batch.column(c).to_numpy() for c in ("_w", "_nc"))
+        for w, nc in sorted(set(zip(widths.tolist(), channels.tolist()))):
+            same = np.flatnonzero((widths == w) & (channels == nc))
+            for chunk in np.array_split(same, -(-len(same) * w // PIXELS_AT_ONCE)):
+                lines = batch.column("_line").take(pa.array(chunk)).to_pylist()
+                r, g, b, a = _rgba(np.frombuffer(b"".join(lines), np.uint8).reshape(len(lines), w, nc))
+                owner = pa.array(np.repeat(chunk, w))
+                levels = [pa.array(c.ravel().astype(np.int32)) for c in (r, g, b)]
+                alpha = pa.nulls(len(owner), pa.int32()) if a is None else pa.array(a.ravel().astype(np.int32))
+                x = pa.array(np.tile(np.arange(w, dtype=np.int32), len(lines)))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("photo_id").take(owner), batch.column("_y").take(owner), x, *levels, alpha],
+                    ["photo_id", "y", "x", "r", "g", "b", "a"],
+                )
 
 
 def decode_pixels(photos: DataFrame) -> DataFrame:
     """One row per pixel of every usable image: ``(photo_id, y, x, r, g, b,
     a)``; ``a`` is null without an alpha channel, and one-channel images give
-    ``r = g = b``."""
-    flat = usable(_image_columns(photos))
-    return flat.groupBy("photo_id").applyInPandas(_unpack, PIXEL_SCHEMA)
+    ``r = g = b``. Images are cut into lines where they are read, so nothing
+    is shuffled and a task unpacks a few lines at a time."""
+    line = F.col("_w") * F.col("_nc")
+    lines = F.transform(
+        F.sequence(F.lit(0), F.col("_h") - 1), lambda y: F.substring(F.col("_data"), y * line + 1, line)
+    )
+    # posexplode_outer: a plain posexplode would make the optimizer cut the lines twice.
+    cut = usable(_image_columns(photos)).select(
+        F.col("photo_id").cast("long").alias("photo_id"), F.posexplode_outer(lines).alias("_y", "_line"), "_w", "_nc"
+    )
+    return cut.mapInArrow(_unpack_lines, PIXEL_SCHEMA)
 
 
 def grey(r: Column, g: Column, b: Column) -> Column:
@@ -117,10 +141,12 @@ def _crop(photos_pdf: pd.DataFrame, boxes_pdf: pd.DataFrame) -> pd.DataFrame:
                 x1, y1 = min(int(bx) + int(bw), w), min(int(by) + int(bh), h)
                 if x1 <= x0 or y1 <= y0:
                     continue
-                cols = _pixel_frame(int(p["photo_id"]), img[y0:y1, x0:x1], y0 - int(by), x0 - int(bx))
+                r, g, b, _ = _rgba(img[y0:y1, x0:x1])
+                cy, cx = np.indices(r.shape)
                 out.append(pd.DataFrame({
-                    "box_id": box_id, "photo_id": p["photo_id"], "cy": cols["y"], "cx": cols["x"],
-                    "r": cols["r"], "g": cols["g"], "b": cols["b"],
+                    "box_id": box_id, "photo_id": p["photo_id"],
+                    "cy": cy.ravel() + y0 - int(by), "cx": cx.ravel() + x0 - int(bx),
+                    "r": r.ravel(), "g": g.ravel(), "b": b.ravel(),
                 }))
     if not out:
         return pd.DataFrame({c: pd.Series(dtype="int64") for c in ("box_id", "photo_id", "cy", "cx", "r", "g", "b")})
@@ -229,7 +255,8 @@ def grey_low_rank(photos: DataFrame, factors: DataFrame, ranks) -> DataFrame:
 
 
 # Region detection: pixels darker than FACE_GREY form face regions, pixels
-# darker than EYE_GREY inside a face form eye regions; smaller regions are noise.
+# darker than EYE_GREY inside a face form eye regions. Regions of fewer pixels are
+# taken for noise; detect_regions takes other limits for other image sizes.
 FACE_GREY = 200
 EYE_GREY = 100
 MIN_FACE_PIXELS = 200
@@ -274,34 +301,47 @@ def regions(mask: np.ndarray, min_pixels: int) -> list[tuple[int, int, int, int]
     return sorted(boxes, key=lambda b: (b[1], b[0]))
 
 
-def _detect(pdf: pd.DataFrame) -> pd.DataFrame:
-    rows = []
-    for pid, h, w, nc, data in zip(pdf["photo_id"], pdf["_h"], pdf["_w"], pdf["_nc"], pdf["_data"]):
-        img = _array(int(h), int(w), int(nc), data)
-        if img is None:
-            continue
-        g = grey_array(img)
-        n = 0
-        for fx, fy, fw, fh in regions(g < FACE_GREY, MIN_FACE_PIXELS):
-            face_n = n
-            rows.append((pid, face_n, None, "face", fx, fy, fw, fh))
-            n += 1
-            inner = g[fy:fy + fh, fx:fx + fw] < EYE_GREY
-            for ex, ey, ew, eh in regions(inner, MIN_EYE_PIXELS):
-                rows.append((pid, n, face_n, "eye", ex, ey, ew, eh))
+def _detect(face_grey: int, eye_grey: int, min_face_pixels: int, min_eye_pixels: int):
+    def find(pdf: pd.DataFrame) -> pd.DataFrame:
+        rows = []
+        for pid, h, w, nc, data in zip(pdf["photo_id"], pdf["_h"], pdf["_w"], pdf["_nc"], pdf["_data"]):
+            img = _array(int(h), int(w), int(nc), data)
+            if img is None:
+                continue
+            g = grey_array(img)
+            n = 0
+            for fx, fy, fw, fh in regions(g < face_grey, min_face_pixels):
+                face_n = n
+                rows.append((pid, face_n, None, "face", fx, fy, fw, fh))
                 n += 1
-    out = pd.DataFrame(rows, columns=["photo_id", "n", "parent_n", "kind", "x", "y", "w", "h"])
-    return out.astype({"photo_id": "int64", "n": "int32", "parent_n": "Int32", "x": "int32", "y": "int32", "w": "int32", "h": "int32"})
-
-
-def detect_regions(photos: DataFrame) -> DataFrame:
+                inner = g[fy:fy + fh, fx:fx + fw] < eye_grey
+                for ex, ey, ew, eh in regions(inner, min_eye_pixels):
+                    rows.append((pid, n, face_n, "eye", ex, ey, ew, eh))
+                    n += 1
+        out = pd.DataFrame(rows, columns=["photo_id", "n", "parent_n", "kind", "x", "y", "w", "h"])
+        return out.astype({"photo_id": "int64", "n": "int32", "parent_n": "Int32", "x": "int32", "y": "int32", "w": "int32", "h": "int32"})
+
+    return find
+
+
+def detect_regions(
+    photos: DataFrame,
+    face_grey: int = FACE_GREY,
+    eye_grey: int = EYE_GREY,
+    min_face_pixels: int = MIN_FACE_PIXELS,
+    min_eye_pixels: int = MIN_EYE_PIXELS,
+) -> DataFrame:
     """Face boxes (dark regions on a light background, image coordinates) and
     eye boxes (darker regions inside a face, relative to its top-left corner)
     as ``(box_id, photo_id, parent_id, kind, x, y, w, h)``. Each photo is
     searched in the task that holds it; ids are derived from the photo and
-    the region's number within it."""
+    the region's number within it. A region counts when its pixels are darker
+    than ``face_grey`` (``eye_grey``) and number at least ``min_face_pixels``
+    (``min_eye_pixels``); 1 keeps every region."""
     flat = usable(_image_columns(photos))
-    found = flat.groupBy("photo_id").applyInPandas(_detect, REGION_SCHEMA)
+    found = flat.groupBy("photo_id").applyInPandas(
+        _detect(face_grey, eye_grey, min_face_pixels, min_eye_pixels), REGION_SCHEMA
+    )
     return found.select(
         F.xxhash64("photo_id", "n").alias("box_id"),
         "photo_id",

@@ -22,7 +22,11 @@ def boxes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_photo_pixels(spark: SparkSession, root: str) -> DataFrame:
-    return pixels.decode_pixels(photos(spark, root))
+    """One row per pixel; photos whose data is cut short are listed in a
+    quarantine table."""
+    pics = photos(spark, root)
+    pixels.cut_short(pics).write.mode("overwrite").parquet(job_path(spark, root, "photos_cut_short"))
+    return pixels.decode_pixels(pics)
 
 
 def grayscale_pixels(spark: SparkSession, root: str) -> DataFrame:
