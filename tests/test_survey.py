@@ -1,11 +1,16 @@
 from __future__ import annotations
 
+import csv
+import json
+from pathlib import Path
+
 import pytest
 
 from sqlcheck import assert_matches_sql
 from verst.operators import cleaning
 from verst.plans import survey as jobs
 from verst.plans.survey_sql import SURVEY_SQL
+from verst.sources.csv_files import read_csv_table
 
 
 def test_distinct_count_counts_null_once(spark):
@@ -85,14 +90,13 @@ def test_approx_quartiles_rank_error(spark, small_root):
 
 
 def test_cleaned_table_and_dictionary_are_written(spark, small_root):
-    from verst.sources.csv_files import read_csv_table
     from verst.storage import job_path
 
     kept = jobs.clean_survey_responses(spark, small_root)
-    back = read_csv_table(spark, job_path(spark, small_root, "survey_cleaned"))
+    back = read_csv_table(spark, job_path(spark, small_root, "survey/cleaned"))
     assert back.columns[0] == "row_id"
     assert back.count() == kept.count()
-    text = spark.read.text(job_path(spark, small_root, "question_dictionary")).first().value
+    text = spark.read.text(job_path(spark, small_root, "survey/question_dictionary")).first().value
     assert text.startswith("{") and '"q1"' in text
 
 
@@ -101,3 +105,29 @@ def test_patching_twice_equals_once(spark, small_root):
     free = cleaning.blank_missing(jobs.read_free_text(spark, small_root), ["q1_other_text", "q5_other_text", "q12_text"])
     twice = cleaning.update(once, free)
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_survey_is_cleaned_from_csv_files_without_ids(spark, scratch):
+    # Answers made up for the test; the free-text table is in two files.
+    header = ["duration", "q1", "q1_other_text"]
+    choice = [["Duration?", "Gender?", "Other?"], ["300", ' "a",\n b ', ""], ["", "x", "y"], ["120", "x", "y"], ["400", "-1", "c"]]
+    free = [["", "", "Other, in words?"], ["", "", "said so"], ["", "", ""], ["", "", ""], ["", "", ""]]
+    parts = {"choice.csv": choice, "free/part-0.csv": free[:1], "free/part-1.csv": free[1:]}
+    for name, rows in parts.items():
+        path = Path(scratch, name)
+        path.parent.mkdir(exist_ok=True)
+        with path.open("w", newline="") as file:
+            csv.writer(file, lineterminator="\n").writerows([header, *rows])
+    got = jobs.clean_csv_files(spark, f"{scratch}/choice.csv", f"{scratch}/free", f"{scratch}/out")
+    rows = sorted(tuple(r) for r in got.select("position", "duration", "q1", "q1_other_text").collect())
+    assert rows[0] == (1, 300, ' "a",\n b ', "said so")
+    assert [r[0] for r in rows] == [1, 4]
+    written = spark.read.text(f"{scratch}/out/question_dictionary").first().value
+    assert json.loads(written) == {"duration": "Duration?", "q1": "Gender?", "q1_other_text": "Other, in words?"}
+    back = cleaned_rows(spark, f"{scratch}/out/cleaned")
+    assert back == [(r[0], str(r[1]), *r[2:]) for r in rows]
+
+
+def cleaned_rows(spark, path):
+    table = read_csv_table(spark, path, "position")
+    return sorted(tuple(r) for r in table.select("position", "duration", "q1", "q1_other_text").collect())

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from verst.functions.strings import null_if_missing
 from verst.operators import cleaning
-from verst.sources.csv_files import write_dictionary, write_table
+from verst.sources.csv_files import read_numbered_csv, write_dictionary, write_table
 from verst.sources.tables import read_table
 from verst.storage import job_path
 
@@ -85,7 +85,15 @@ def approx_duration_quartiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _cleaned(spark: SparkSession, root: str, write: bool) -> DataFrame:
-    patched = patch_survey_choices(spark, root)
+    folder = job_path(spark, root, "survey") if write else None
+    return clean_patched(patch_survey_choices(spark, root), folder)
+
+
+def clean_patched(patched: DataFrame, folder: str | None = None, written_id: str = "row_id") -> DataFrame:
+    """Respondents of a patched table (question row included) with a valid
+    duration within the limits. With ``folder``, the cleaned table (CSV, its
+    key named ``written_id``), the question dictionary (JSON) and the rows with
+    an invalid duration are written below it."""
     answers = [c for c in patched.columns if c not in ("row_id", DURATION)]
     respondents = cleaning.drop_question_row(patched)
     checked = cleaning.validate_integers(
@@ -93,15 +101,24 @@ def _cleaned(spark: SparkSession, root: str, write: bool) -> DataFrame:
     )
     valid = checked.filter(F.col("valid"))
     kept = cleaning.filter_outliers(valid, DURATION, floor=TWO_MINUTES).select("row_id", DURATION, *answers)
-    if write:
-        write_dictionary(cleaning.question_dictionary(patched), job_path(spark, root, "question_dictionary"))
-        checked.filter(~F.col("valid")).drop("valid", DURATION).write.mode("overwrite").parquet(
-            job_path(spark, root, "survey_quarantine")
-        )
-        write_table(kept, job_path(spark, root, "survey_cleaned"))
+    if folder:
+        write_dictionary(cleaning.question_dictionary(patched), f"{folder}/question_dictionary")
+        checked.filter(~F.col("valid")).drop("valid", DURATION).write.mode("overwrite").parquet(f"{folder}/quarantine")
+        write_table(kept.withColumnRenamed("row_id", written_id), f"{folder}/cleaned", written_id)
     return kept
 
 
+def clean_csv_files(spark: SparkSession, choice_path: str, free_path: str, folder: str) -> DataFrame:
+    """Clean a survey kept in two CSV files without ids, whose lines belong
+    together by position: multiple-choice answers, and free text that
+    patches them. Line 0 below the header holds the questions. Results are
+    as in ``clean_survey_responses`` with ``position`` for ``row_id``, and are
+    written below ``folder``."""
+    choice, free = (read_numbered_csv(spark, path) for path in (choice_path, free_path))
+    kept = clean_patched(cleaning.update(choice, free, "row_id"), folder, "position")
+    return kept.withColumnRenamed("row_id", "position")
+
+
 def clean_survey_responses(spark: SparkSession, root: str) -> DataFrame:
     """Patched respondents with an integer duration strictly between two
     minutes and the upper fence; writes the cleaned table (CSV, row_id first),

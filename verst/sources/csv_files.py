@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verst.functions.strings import MISSING_MARKERS, null_if_missing
+from verst.storage import materialize
 
 
 def read_csv_table(
@@ -43,6 +44,25 @@ def read_csv_table(
     return df.select(*cols)
 
 
+def read_numbered_csv(spark: SparkSession, path: str, id_col: str = "row_id") -> DataFrame:
+    """Read a CSV table that has no id column; ``id_col`` is each row's place
+    below the header, from 0.
+
+    ``path`` is a file, or a folder with a table in several files, each with
+    the header, that follow each other by name. Quoted cells may hold line
+    breaks, so a file is read by one task, which numbers its rows; the row
+    counts of the files before it are then added.
+    """
+    read = read_csv_table(spark, path, id_col)
+    rows = materialize(
+        read.select(F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at"), "*")
+    )
+    files = rows.groupBy("_file").agg(F.min("_at").alias("_first"), F.count("*").alias("_n"))
+    earlier = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    starts = files.select("_file", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return rows.join(starts, "_file").select((F.col("_at") + F.col("_shift")).alias(id_col), *read.columns)
+
+
 def write_table(df: DataFrame, path: str, id_col: str = "row_id") -> None:
     """Write CSV with a header, ``id_col`` first, replacing what is at ``path``."""
     ordered = [id_col] + [c for c in df.columns if c != id_col]
@@ -51,6 +71,8 @@ def write_table(df: DataFrame, path: str, id_col: str = "row_id") -> None:
         .write.mode("overwrite")
         .option("header", True)
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
