@@ -1,11 +1,15 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from sqlcheck import assert_same_rows, rows_of_spark
 from verst.operators import signals
+from verst.plans import signals as signal_jobs
 from verst.plans import survey
 from verst.plans import text as text_jobs
 from verst.streaming import jobs
@@ -59,14 +63,15 @@ def test_newer_load_replaces_and_blank_load_removes(spark, scratch):
     assert sorted((r.word, r.book_id) for r in got.collect()) == [("new", 1), ("words", 1)]
 
 
-def test_query_stream_equals_batch_search(spark, small_root, scratch):
-    staged = _stage(spark, small_root, scratch, "word_queries", 4)
-    index = text_jobs.build_sentence_index(spark, small_root)
+def test_query_stream_equals_batch_search(spark, odd_root, scratch):
+    staged = _stage(spark, odd_root, scratch, "word_queries", 4)
+    index = text_jobs.build_sentence_index(spark, odd_root)
     got = jobs.answer_arriving_queries(
         spark, read_stream(spark, staged, "word_queries"), index,
         os.path.join(scratch, "answers"), os.path.join(scratch, "ckpt"),
     )
-    expected = text_jobs.search_sentence_index(spark, small_root)
+    expected = text_jobs.search_sentence_index(spark, odd_root)
+    assert expected.count() > 0
     assert_same_rows(rows_of_spark(got), rows_of_spark(expected))
 
 
@@ -95,6 +100,34 @@ def test_vad_stream_equals_batch_with_repeated_chunks(spark, odd_root, scratch):
     assert_same_rows(rows_of_spark(got), rows_of_spark(expected), rel=1e-9, abs_=1e-12)
 
 
+@pytest.mark.parametrize(
+    "stream, batch, tables",
+    [
+        (jobs.index_books_stream, text_jobs.sentence_postings, ["books", "stop_words"]),
+        (jobs.answer_queries_stream, text_jobs.search_sentence_index, ["word_queries", "books", "stop_words"]),
+        (jobs.survey_patch_stream, survey.patch_survey_choices, ["survey_free", "survey_choice"]),
+        (jobs.vad_sample_stream, signal_jobs.voice_activity_detection, ["signal_samples"]),
+    ],
+)
+def test_streams_follow_added_and_replaced_files(spark, odd_root, scratch, stream, batch, tables):
+    """The first table of each case is streamed; it grows, then a file seen before is replaced."""
+    for name in tables:
+        table = spark.read.parquet(f"{odd_root}/{name}.parquet")
+        _write_parts(table, f"{scratch}/{name}.parquet", 3, stop=2 if name == tables[0] else None)
+
+    def check():
+        got, expected = stream(spark, scratch), batch(spark, scratch)
+        assert_same_rows(rows_of_spark(got.select(expected.columns)), rows_of_spark(expected), rel=1e-9, abs_=1e-12)
+
+    check()
+    _write_parts(spark.read.parquet(f"{odd_root}/{tables[0]}.parquet"), f"{scratch}/{tables[0]}.parquet", 3, 2)
+    check()
+    seen = max(Path(scratch, f"{tables[0]}.parquet").glob("part-*.parquet"), key=lambda p: p.stat().st_size)
+    pq.write_table(pq.read_table(seen).slice(3), seen)
+    Path(seen.parent, f".{seen.name}.crc").unlink(missing_ok=True)
+    check()
+
+
 def test_max_by_skips_null_ordering(spark):
     df = spark.createDataFrame([(1, "a", 0), (1, None, 1)], "k long, v string, e long")
     got = df.groupBy("k").agg(F.max_by("v", F.when(F.col("v").isNotNull(), F.col("e"))).alias("v")).first().v

@@ -6,7 +6,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from sqlcheck import assert_matches_sql
+from sqlcheck import assert_matches_sql, assert_same_rows, rows_of_spark
 from verst.functions.strings import tokens
 from verst.operators import search, text
 from verst.plans import text as jobs
@@ -234,3 +234,29 @@ def test_segmentation_matches_reference_rules(spark, request, which):
         expected = _segment_reference(body) if body else []
         mine = [got.get(book_id, {})[k] for k in sorted(got.get(book_id, {}))]
         assert mine == expected, book_id
+
+
+def test_popular_query_and_common_word_find_all_sentences(spark):
+    # 300 sentences hold both words; 200 queries ask for them.
+    postings = spark.createDataFrame(
+        [(w, 1, i, 1) for i in range(300) for w in ("sea", "war")] + [("war", 2, i, 1) for i in range(50)],
+        "word string, book_id long, sent_pos int, n long",
+    )
+    queries = spark.createDataFrame([(q, ["war", "sea"]) for q in range(200)] + [(200, ["war"])], "query_id long, words array<string>")
+    found = search.search_all(postings, queries)
+    assert found.count() == found.distinct().count() == 200 * 300 + 350
+
+
+def test_second_search_reuses_the_saved_index(spark, odd_root):
+    jobs.search_sentence_index(spark, odd_root).count()
+    first = jobs.sentence_postings(spark, odd_root).inputFiles()
+    jobs.search_sentence_index(spark, odd_root).count()
+    assert jobs.sentence_postings(spark, odd_root).inputFiles() == first
+
+
+def test_wanted_sentences_get_the_weights_of_the_whole_corpus(spark, odd_root):
+    postings = jobs.sentence_postings(spark, odd_root)
+    wanted = postings.where("sent_pos % 7 = 0").select("book_id", "sent_pos")
+    got = search.tfidf(postings, wanted=wanted)
+    assert got.count() > 0
+    assert_same_rows(rows_of_spark(got), rows_of_spark(search.tfidf(postings).where("sent_pos % 7 = 0")), rel=1e-12)

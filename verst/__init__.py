@@ -15,7 +15,7 @@ Layout:
   stored table current as input arrives.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
 
 
 def _ship_functions_by_value() -> None:

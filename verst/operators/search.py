@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from verst.functions.strings import SENTENCE_CUT, WORD_LETTERS
+from verst.storage import materialize
 
 SENTENCE = ("book_id", "sent_pos")
 
@@ -105,6 +106,15 @@ def _query_sets(queries: DataFrame, qid: str, words: str) -> DataFrame:
     return qs.withColumn("_set_id", F.col("_set"))
 
 
+def join_sliced(many: DataFrame, few: DataFrame, on: str, spread: Sequence[str], slices: int = 16) -> DataFrame:
+    """Join on ``on`` when one of its values may hold much of ``many``: the
+    rows of each value are dealt over slices by the columns ``spread``, and
+    ``few`` is copied to every slice, so no task gets all rows of a value."""
+    dealt = many.withColumn("_slice", F.pmod(F.xxhash64(*spread), F.lit(slices)).cast("int"))
+    copied = few.withColumn("_slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    return dealt.join(copied, [on, "_slice"]).drop("_slice")
+
+
 def search_all(
     postings: DataFrame,
     queries: DataFrame,
@@ -118,10 +128,12 @@ def search_all(
     (smallest document frequency) proposes candidate units; every candidate
     is then checked against all words of its set with an equi-join on the full
     posting key ``(word, unit)``, which no common word can skew. A set with a
-    word missing from the index has no rarest word and yields nothing.
+    word missing from the index has no rarest word and yields nothing. Joins
+    on a word or a set alone are sliced by unit, so neither a common word nor
+    a popular set of words ends up in one task.
     """
     queries, hits = _set_hits(postings, queries, unit, qid, words)
-    return queries.select(qid, "_set_id").join(hits, "_set_id").select(qid, *unit)
+    return join_sliced(hits, queries.select(qid, "_set_id"), "_set_id", unit).select(qid, *unit)
 
 
 def _set_hits(
@@ -144,8 +156,8 @@ def _set_hits(
     seeds = per_set.filter(F.col("_found") == F.col("_k")).select(
         "_set_id", "_k", F.col("_rarest").alias("word")
     )
-    candidates = seeds.join(postings, "word").drop("word")
-    checks = candidates.join(set_words.drop("_k"), "_set_id")
+    candidates = join_sliced(postings, seeds, "word", unit).drop("word")
+    checks = join_sliced(candidates, set_words.drop("_k"), "_set_id", unit)
     hits = (
         checks.join(postings, ["word", *unit], "left_semi")
         .groupBy("_set_id", *unit)
@@ -176,7 +188,6 @@ def top_k_per_group(
 
 def ranked_search(
     postings: DataFrame,
-    weights: DataFrame,
     queries: DataFrame,
     k: int = 10,
     unit: Sequence[str] = SENTENCE,
@@ -186,11 +197,14 @@ def ranked_search(
     """The ``k`` best units containing all words of each query, scored by
     the summed tf-idf weight of the query's distinct words in the unit; ties
     go to the smaller unit key. Each distinct word set is scored and ranked
-    once, then handed to every query that asked for it."""
+    once, then handed to every query that asked for it; only matching units
+    are weighed."""
     queries, hits = _set_hits(postings, queries, unit, qid, words)
+    hits = materialize(hits)
+    weights = tfidf(postings, unit, wanted=hits)
     set_words = queries.select("_set_id", F.explode("_set").alias("word")).dropDuplicates(["_set_id", "word"])
     scored = (
-        hits.join(set_words, "_set_id")
+        join_sliced(hits, set_words, "_set_id", unit)
         .join(weights.select(*unit, "word", "tfidf"), [*unit, "word"])
         .groupBy("_set_id", *unit)
         .agg(F.sum("tfidf").alias("score"))
@@ -222,11 +236,13 @@ def term_frequency(postings: DataFrame, unit: Sequence[str] = SENTENCE) -> DataF
     return postings.withColumn("tf", F.col("n") / F.sum("n").over(per_unit))
 
 
-def tfidf(postings: DataFrame, unit: Sequence[str] = SENTENCE) -> DataFrame:
-    """tf x idf for every posting, with no normalisation."""
+def tfidf(postings: DataFrame, unit: Sequence[str] = SENTENCE, wanted: DataFrame | None = None) -> DataFrame:
+    """tf x idf for every posting, with no normalisation. With ``wanted``,
+    only its units are weighed; document frequencies still count them all."""
     idf = inverse_document_frequency(postings, unit).select("word", "idf")
+    weighed = postings if wanted is None else postings.join(wanted.select(*unit).distinct(), list(unit), "left_semi")
     return (
-        term_frequency(postings, unit)
+        term_frequency(weighed, unit)
         .join(idf, "word")
         .select(*unit, "word", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tfidf"))
     )

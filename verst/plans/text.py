@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from verst.operators import search, text
-from verst.sources.index_store import load_index, save_index
+from verst.sources.index_store import save_index
 from verst.sources.tables import read_table
-from verst.storage import job_path, write_version
+from verst.storage import input_digest, job_path, read_saved, write_version
 
 BOOK = ("book_id",)
 
@@ -65,13 +65,15 @@ def computed_postings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sentence_postings(spark: SparkSession, root: str) -> DataFrame:
-    """Postings from a freshly saved index. Jobs that use postings more than
-    once read them back from the saved table instead of tokenising again."""
-    return build_sentence_index(spark, root)
+    """Postings from the saved index, which is built first when there is none
+    for the present files of ``books`` and ``stop_words``."""
+    saved = read_saved(spark, index_path(spark, root))
+    return build_sentence_index(spark, root) if saved is None else saved
 
 
 def index_path(spark: SparkSession, root: str) -> str:
-    return job_path(spark, root, "sentence_index")
+    """Where the index of the present input files is kept."""
+    return f"{job_path(spark, root, 'sentence_index')}/{input_digest(spark, root, 'books', 'stop_words')}"
 
 
 def build_sentence_index(spark: SparkSession, root: str) -> DataFrame:
@@ -82,10 +84,8 @@ def build_sentence_index(spark: SparkSession, root: str) -> DataFrame:
 
 def search_sentence_index(spark: SparkSession, root: str) -> DataFrame:
     """Answer every word query from the saved index in one job."""
-    build_sentence_index(spark, root)
-    index = load_index(spark, index_path(spark, root))
     queries = read_table(spark, root, "word_queries", "query_id", "words")
-    return search.search_all(index, queries)
+    return search.search_all(sentence_postings(spark, root), queries)
 
 
 def index_posting_lists(spark: SparkSession, root: str) -> DataFrame:
@@ -131,9 +131,13 @@ def longest_sentence(spark: SparkSession, root: str) -> DataFrame:
 
 def book_postings(spark: SparkSession, root: str) -> DataFrame:
     """Postings per whole book, rolled up from the saved sentence index and
-    saved themselves, so later steps read them instead of recomputing."""
-    rolled = search.coarsen_postings(sentence_postings(spark, root), BOOK)
-    return spark.read.parquet(write_version(rolled, job_path(spark, root, "book_index")))
+    saved beside it, so later steps and jobs read them instead of recomputing."""
+    path = f"{index_path(spark, root)}/books"
+    saved = read_saved(spark, path)
+    if saved is None:
+        rolled = search.coarsen_postings(sentence_postings(spark, root), BOOK)
+        saved = spark.read.parquet(write_version(rolled, path))
+    return saved
 
 
 def search_books_all_words(spark: SparkSession, root: str) -> DataFrame:
@@ -152,14 +156,14 @@ def term_weight_lookup(
 ) -> DataFrame:
     """Sentence tf-idf weights for ``requests`` (``book_id``, ``sent_pos``,
     ``word``); a null word asks for all words of the sentence. ``index`` is
-    a saved sentence index to weigh from; by default one is built."""
+    a sentence index to weigh from, by default the saved one. Only sentences
+    asked for are weighed."""
     postings = index if index is not None else sentence_postings(spark, root)
-    return search.term_weights(search.tfidf(postings), requests)
+    return search.term_weights(search.tfidf(postings, wanted=requests), requests)
 
 
 def ranked_sentence_search(spark: SparkSession, root: str) -> DataFrame:
     """For every word query, the ten best matching sentences by the summed
     tf-idf weight of its words, with rank and score."""
-    postings = sentence_postings(spark, root)
     queries = read_table(spark, root, "word_queries", "query_id", "words")
-    return search.ranked_search(postings, search.tfidf(postings), queries, k=10)
+    return search.ranked_search(sentence_postings(spark, root), queries, k=10)

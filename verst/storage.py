@@ -12,7 +12,9 @@ import hashlib
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from verst import __version__
 
@@ -71,6 +73,32 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
+def read_saved(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current version of a table, or None when none was ever finished."""
+    try:
+        pointer = spark.read.text(f"{path}/{POINTER}").first()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return None if pointer is None else spark.read.parquet(pointer[0])
+
+
+def input_files(spark: SparkSession, root: str, *names: str) -> DataFrame:
+    """Path, length and modification time of every file of the named input
+    tables. File contents are not read."""
+    paths = [f"{root.rstrip('/')}/{name}.parquet" for name in names]
+    return spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime")
+
+
+def input_digest(spark: SparkSession, root: str, *names: str) -> str:
+    """A short name for the present state of the input tables: it changes
+    whenever one of their files is added, removed or replaced."""
+    file_hash = F.xxhash64("path", "length", "modificationTime")
+    n, mixed = input_files(spark, root, *names).agg(F.count("*"), F.bit_xor(file_hash)).first()
+    return f"{n}-{(mixed or 0) % 2**64:016x}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, so every later use reads the
     same rows even if tasks are retried: a reliable checkpoint into the
