@@ -278,3 +278,42 @@ def test_empty_tables_give_empty_results(odd_rows, job):
 def test_crc_of_ids_decides_what_is_held_out(spark):
     got = spark.range(50).withColumnRenamed("id", "doc_id").select("doc_id", toxicity.held_out()).collect()
     assert all(h == (zlib.crc32(str(i).encode()) % 5 == 0) for i, h in got)
+
+
+@pytest.fixture(scope="module")
+def repeated_rows(spark):
+    """Ids that repeat with the same and with other texts, and rows without an id."""
+    base = words(5, 60)
+    texts = [(1, base), (1, base), (1, words(6, 60)), (None, base), (None, words(7, 60)), (None, None), (2, base[:59]), (3, [])]
+    rows = [(i, None if t is None else " ".join(t), "s", "x", 7, "y") for i, t in texts]
+    return spark.createDataFrame(rows, DOCS).repartition(3)
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(repeated_rows):
+    got = sorted(map(tuple, minhash.near_duplicates(repeated_rows).collect()), key=str)
+    assert got == sorted([(1, 56, 1, True)] * 3 + [(None, 56, 1, None), (None, 56, None, None), (None, 0, None, None),
+                          (2, 55, 1, False), (3, 0, 3, True)], key=str)
+
+
+def test_tokens_with_repeated_and_missing_ids(repeated_rows, monkeypatch):
+    monkeypatch.setattr(token_store, "SEGMENT_IDS", 100)
+    got = sorted(token_store.read_tokens(token_store.write_tokens(repeated_rows, TOKENIZER)).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in got] == [None] * 3 + [1] * 3 + [2, 3]
+    assert [r.start for r in got] == np.cumsum([0] + [r.n_tokens for r in got[:-1]]).tolist()
+
+
+@pytest.mark.parametrize("job", [
+    lambda d: fingerprints.compare_with_neighbours(d), lambda d: mixing.mix(d), lambda d: pii.replace_personal_data(d, "k"),
+    lambda d: secrets.find_secrets(d, secrets.learn(secrets.labelled_samples(d))),
+    lambda d: embedding_dedup.link_vectors(d.selectExpr("doc_id vec_id", "array(1f, float(length(text))) embedding", "1 label")),
+], ids=["fingerprints", "mix", "pii", "secrets", "vectors"])
+def test_repeated_and_missing_ids_keep_their_rows(repeated_rows, job):
+    assert sorted(map(str, (r[0] for r in job(repeated_rows).collect()))) == ["1"] * 3 + ["2", "3"] + ["None"] * 3
+
+
+def test_packing_spreads_a_repeated_document(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_PIECES", 100)
+    sizes = spark.createDataFrame([(1, 300)] * 1000 + [(None, 5)], "doc_id long, size long")
+    got = packing.pack(sizes).collect()
+    groups = {r.sequence_id >> 32 for r in got}
+    assert len(got) == 1001 and len(groups) == 11 and sum(r.n_words for r in got) == 300_005

@@ -14,3 +14,15 @@ def test_stages_keep_columns_and_run_to_the_end(spark, small_root, scratch):
         seen.append(docs.count())
         assert name == "packing" or docs.columns == columns
     assert seen[0] > seen[1] > 0 and seen[1] >= seen[2] == seen[3] and seen[5] > 0
+
+
+def test_repeated_and_missing_ids(spark, scratch):
+    text = [" ".join(f"w{i * k % 997}" for i in range(80)) for k in range(1, 8)]
+    rows = [(1, text[0]), (1, text[0]), (1, text[1]), (None, text[2]), (None, text[3]), (4, text[3]), (5, text[4]),
+            (5, text[5]), (6, ""), (6, ""), (7, None)]
+    docs = spark.createDataFrame([(i, t, "en", "s", None) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
+    assert sorted(r.text or "" for r in kept.collect()) == sorted([*text[:6], "", "", ""])
+    words = sum(len((r.text or "").split()) for r in corpus_pipeline.mix_sources(spark, docs, scratch).collect())
+    assert abs(words - 1.5 * 8 * 80) <= 160

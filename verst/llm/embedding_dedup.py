@@ -9,7 +9,8 @@ by their cosine in double precision.
 Equal vectors are one class with a count. Buckets are compared in blocks of
 bounded size, and a pair that several tables find counts in the first of them
 only. Defined results: vectors that are null, empty, all zero or hold a null or
-non-finite component, and rows without a label, link with nothing.
+non-finite component, and rows without a label, link with nothing; rows without
+an id only link with equal vectors.
 """
 
 from __future__ import annotations
@@ -147,7 +148,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
     common = np.bincount(lengths).argmax()
     same = np.repeat(lengths == common, lengths)
     centre, projection = learn_rotation(unit(sample.combine_chunks().flatten().to_numpy()[same].reshape(-1, common)))
-    tables = classes.withColumn("code", _coded(centre, projection)("embedding")).select(
+    tables = classes.where("rep is not null").withColumn("code", _coded(centre, projection)("embedding")).select(
         "rep", "copies", "label", "embedding", "code", F.explode(F.sequence(F.lit(0), F.lit(TABLES - 1))).alias("place")
     )
     buckets = tables.withColumn(

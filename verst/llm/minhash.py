@@ -14,7 +14,9 @@ blocks of bounded size and only links to a common member leave a task.
 Defined results for odd input: null and empty texts, and texts without words,
 have the empty set and are alone in their component; a text shorter than a
 shingle has its whole word sequence as its only shingle; rows that repeat an
-id count as texts of their own with the same id. Very long texts are read whole.
+id count as texts of their own with the same id; rows without an id join the
+component of an equal text that has one, else theirs is null. Very long texts
+are read whole.
 """
 
 from __future__ import annotations
@@ -206,7 +208,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         signed.where("n_shingles > 0").groupBy("digest")
         .agg(F.min("doc_id").alias("rep"), F.first("bits").alias("bits"), F.first("bands").alias("bands"))
     )
-    banded = classes.select("rep", "bits", F.explode("bands").alias("band"))
+    banded = classes.where("rep is not null").select("rep", "bits", F.explode("bands").alias("band"))
     likely = by_cell(cells(banded, "band", "rep", SIGNATURE_BLOCK)).mapInArrow(
         _likely(percent / 100 - MARGIN), "a long, b long"
     )
@@ -214,7 +216,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     clusters = clusters.union(clusters.select(F.col("component").alias("id"), "component").distinct())
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     chosen = texts.where(may_be_in(clusters.select("id"), "doc_id")).join(clusters.select(F.col("id").alias("doc_id"), F.col("component").alias("cluster")), "doc_id")
-    sets = saved(full_sets(chosen.select("doc_id", "cluster", "text"), shingle_words))
+    # Repeated rows would only meet themselves.
+    sets = saved(full_sets(chosen.select("doc_id", "cluster", "text").distinct(), shingle_words))
     confirmed = by_cell(cells(sets, "cluster", "doc_id", SET_BLOCK)).mapInArrow(_similar(percent), "a long, b long")
     joined = connected_components(confirmed)
     named = classes.select("digest", "rep").join(joined, F.col("rep") == F.col("id"), "left")

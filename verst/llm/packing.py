@@ -11,7 +11,7 @@ Groups are dealt by a hash of the document id and hold a bounded number of
 pieces on average, so groups pack independently, and one partly filled
 sequence of each length per group is all that this costs. Defined results:
 null and empty texts have no words and get no piece; documents that repeat an
-id are packed each on their own.
+id are packed each on their own, and spread over the groups too.
 """
 
 from __future__ import annotations
@@ -80,6 +80,9 @@ def pack(documents: DataFrame, lengths: Sequence[int] = LENGTHS) -> DataFrame:
     pieces = documents.where("size > 0").select(
         "doc_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(most).cast("long"))).alias("first_word"), "size"
     ).select("doc_id", "first_word", F.least(F.lit(most), F.col("size") - F.col("first_word")).cast("int").alias("n_words"))
+    # Equal pieces, as of a document that is repeated many times, are counted and numbered.
+    alike = pieces.groupBy("doc_id", "first_word", "n_words").agg(F.count("*").alias("n"))
+    pieces = saved(alike.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "n"))).drop("n"))
     groups = max(1, -(-pieces.count() // GROUP_PIECES))
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,8 +99,8 @@ def pack(documents: DataFrame, lengths: Sequence[int] = LENGTHS) -> DataFrame:
                 )
 
     # Pieces of one long document spread over the groups as well.
-    cell = F.pmod(F.xxhash64("doc_id", "first_word"), F.lit(groups)).alias("cell")
-    return by_cell(pieces.select("*", cell)).mapInArrow(
+    cell = F.pmod(F.xxhash64("doc_id", "first_word", "copy"), F.lit(groups)).alias("cell")
+    return by_cell(pieces.select("doc_id", "first_word", "n_words", cell)).mapInArrow(
         place, "doc_id long, first_word long, n_words int, sequence_id long, offset int, sequence_length int"
     )
 

@@ -85,8 +85,9 @@ def labelled_samples(docs: DataFrame) -> DataFrame:
             F.regexp_replace(F.upper(text), "[+/=]", ""),
         )).alias("sample"), F.lit(True).alias("random"),
     )
-    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
-    words = docs.join(F.broadcast(chosen), "doc_id").select(F.regexp_extract_all("text", F.lit("[A-Za-z]{3,}"), F.lit(0)).alias("w"))
+    chosen = docs.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    texts = docs.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.min(F.col("text").cast("string")).alias("text"))
+    words = texts.select(F.regexp_extract_all("text", F.lit("[A-Za-z]{3,}"), F.lit(0)).alias("w"))
     later = F.slice("w", 2, F.greatest(F.size("w") - 1, F.lit(0)))
     pairs = F.zip_with("w", later, lambda a, b: F.concat_ws("_", F.lower(a), F.lower(b)))
     camel = F.zip_with("w", later, lambda a, b: F.concat(F.lower(a), F.initcap(F.coalesce(b, F.lit("")))))

@@ -17,7 +17,8 @@ lost executor leaves no partial file. Bytes of a segment, little-endian:
 * per block: 1,024 coder states (uint64 each), then the words (uint32 each)
 
 Defined results: a null or empty text holds the end id only. A text of any
-length stays in one segment.
+length stays in one segment. Rows without an id come first; the least int64
+stands for their missing id in a segment.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from verst.llm.links import saved
@@ -44,6 +46,7 @@ LOWEST = 1 << 31  # coder states stay in [LOWEST, LOWEST << 32)
 BLOCK_IDS = 1 << 18
 SEGMENT_IDS = 1 << 21
 END_ID = 2
+NO_ID = -(1 << 63)
 #: Words whose ids a Python worker remembers between tasks, about 200 bytes each.
 REMEMBERED = 600_000
 
@@ -239,20 +242,22 @@ def oddly_spaced(raw: np.ndarray, origins: np.ndarray) -> np.ndarray:
 
 def write_tokens(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """Tokenise ``docs(doc_id, text)`` in id order and write segments; returns
-    the table read back, as ``(first_id, n_ids, segment)``."""
+    the table read back, as ``(range, place, n_ids, segment)``: segments follow
+    each other by range of document ids, and by place within it."""
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, end = Encoder.of(tokenizer), np.array([end_id], np.uint32)
         doc_ids: list[int] = []
         coded: list[np.ndarray] = []
-        held = 0
+        held = written = 0
 
         def segment() -> pa.RecordBatch:
             ids = np.concatenate(coded)
             data = write_segment(doc_ids, [len(c) + 1 for c in coded[::2]], ids)
             return pa.RecordBatch.from_arrays(
-                [pa.array([doc_ids[0]], pa.int64()), pa.array([len(ids)], pa.int64()), pa.array([data], pa.binary())],
-                ["first_id", "n_ids", "segment"],
+                [pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([written], pa.int32()),
+                 pa.array([len(ids)], pa.int64()), pa.array([data], pa.binary())],
+                ["range", "place", "n_ids", "segment"],
             )
 
         for batch in batches:
@@ -263,13 +268,14 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataF
                     held += len(ids) + 1
                     if held >= SEGMENT_IDS:
                         yield segment()
-                        doc_ids, coded, held = [], [], 0
+                        doc_ids, coded, held, written = [], [], 0, written + 1
         if doc_ids:
             yield segment()
 
-    whole = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    ordered = whole.where("doc_id is not null").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    return saved(ordered.mapInArrow(build, "first_id long, n_ids long, segment binary"))
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID))
+    whole = docs.select(doc_id.alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    ordered = whole.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    return saved(ordered.mapInArrow(build, "range int, place int, n_ids long, segment binary"))
 
 
 def read_tokens(segments: DataFrame) -> DataFrame:
@@ -284,14 +290,14 @@ def read_tokens(segments: DataFrame) -> DataFrame:
                 for at in range(0, len(sizes), 256):
                     own = slice(at, at + 256)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(doc_ids[own]), pa.array(base + ends[own] - sizes[own]), pa.array(sizes[own]),
+                        [pa.array(doc_ids[own], mask=doc_ids[own] == NO_ID), pa.array(base + ends[own] - sizes[own]), pa.array(sizes[own]),
                          pa.array([ids[e - n : e].tobytes() for e, n in zip(ends[own].tolist(), sizes[own].tolist())], pa.binary())],
                         ["doc_id", "start", "n_tokens", "token_ids"],
                     )
 
-    before = Window.orderBy("first_id").rowsBetween(Window.unboundedPreceding, -1)
-    starts = segments.select("first_id", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("start"))
-    return segments.join(starts, "first_id").select("start", "segment").mapInArrow(
+    before = Window.orderBy("range", "place").rowsBetween(Window.unboundedPreceding, -1)
+    starts = segments.select("range", "place", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("start"))
+    return segments.join(starts, ["range", "place"]).select("start", "segment").mapInArrow(
         decode, "doc_id long, start long, n_tokens long, token_ids binary"
     )
 

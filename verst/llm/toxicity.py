@@ -8,7 +8,8 @@ that every task can hold.
 
 Training takes a bounded sample of labelled rows, chosen by a hash of their id;
 scoring reads every whole text. Defined results: a null or empty text gets the
-score of the intercept alone; labels other than 0 and 1 are ignored; without
+score of the intercept alone; labels other than 0 and 1 are ignored; of texts
+that repeat a sampled id, the first in code point order is learnt from; without
 labelled rows every score is 0.
 """
 
@@ -124,12 +125,13 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS, rates:
     turn = F.xxhash64("doc_id")
     sample = (
         labels.where("toxic in (0, 1) and doc_id is not null")
-        .select("doc_id", F.col("toxic").cast("int").alias("toxic"), turn.alias("turn"))
+        .select("doc_id", F.col("toxic").cast("int").alias("toxic"), turn.alias("turn")).distinct()
         .orderBy("turn", "doc_id", "toxic").limit(rows)
     )
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     found = (
-        texts.join(F.broadcast(sample), "doc_id").select("toxic", "turn", "text")
+        texts.join(F.broadcast(sample), "doc_id").groupBy("doc_id", "toxic", "turn").agg(F.min("text").alias("text"))
+        .select("toxic", "turn", "text")
         .mapInArrow(prepare, "toxic int, turn long, active binary")
         .repartition(1).sortWithinPartitions("turn", "toxic", "active")
         .mapInArrow(fit, "buckets binary, weights binary, intercept double").first()
