@@ -4,16 +4,18 @@ Each stage reads what the one before it kept and is written as Parquet: texts
 that score as toxic go, one document of each near-duplicate group stays,
 secrets are masked, sources are brought to their target weights, and the rest
 is packed into sequences. All stages but the last return the columns of
-``documents``.
+``documents``. Rows may repeat an id or have none: stages tell documents apart by
+id and text together.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from verst.llm import minhash, mixing, packing, secrets, toxicity
+from verst.llm.links import may_be_in, saved
 from verst.sources.tables import read_table
 from verst.storage import shared_root
 
@@ -24,10 +26,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity.toxicity(F.col("text"), model) < 0.5)
 
 
+def content_id() -> Column:
+    """A number that only rows with the same id and text share."""
+    return F.xxhash64("doc_id", "text")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group alike in 80% of its five-word shingles."""
-    copies = minhash.near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group alike in 80% of its five-word shingles.
+
+    Only documents that belong to a group, and few others, are shuffled.
+    """
+    found = saved(minhash.near_duplicates(docs.select(content_id().alias("doc_id"), "text")).where("n_shingles > 0"))
+    groups = found.groupBy("component_id").count().where("count > 1").select("component_id")
+    members = saved(found.join(groups, "component_id").select(F.col("doc_id").alias("_content"), "kept").distinct())
+    keyed = docs.withColumn("_content", content_id())
+    listed = may_be_in(members.select("_content"), "_content")
+    checked = keyed.where(listed).join(members, "_content", "left_anti")
+    first = keyed.where(listed).join(members.where("kept"), "_content", "left_semi").dropDuplicates(["_content"])
+    return keyed.where(~listed).union(checked.select(keyed.columns)).union(first.select(keyed.columns)).select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +57,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources come to their targets."""
-    copies = mixing.mix(docs).where("copies > 0 or size = 0").select("doc_id", F.greatest("copies", F.lit(1)).alias("_copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
-    return repeated.select(docs.columns)
+    mixed = mixing.mix(docs.select(content_id().alias("doc_id"), "text", "source"))
+    # Rows alike in id and text share their copies evenly.
+    shares = mixed.groupBy(F.col("doc_id").alias("_content")).agg(
+        F.avg(F.when(F.col("size") == 0, 1).otherwise(F.col("copies"))).alias("_share")
+    ).where("_share > 0")
+    keyed = docs.withColumn("_content", content_id()).join(shares, "_content")
+    copies = F.floor("_share") + (F.rand(1) < F.col("_share") - F.floor("_share")).cast("int")
+    return keyed.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies.cast("int")))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
