@@ -34,11 +34,11 @@ def content_id() -> Column:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group alike in 80% of its five-word shingles.
 
-    Only documents that belong to a group, and few others, are shuffled.
+    Only documents that go or repeat, and few others, are shuffled.
     """
-    found = saved(minhash.near_duplicates(docs.select(content_id().alias("doc_id"), "text")).where("n_shingles > 0"))
-    groups = found.groupBy("component_id").count().where("count > 1").select("component_id")
-    members = saved(found.join(groups, "component_id").select(F.col("doc_id").alias("_content"), "kept").distinct())
+    found = minhash.near_duplicates(docs.select(content_id().alias("doc_id"), "text")).where("n_shingles > 0")
+    rows = found.groupBy(F.col("doc_id").alias("_content")).agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+    members = saved(rows.where("not kept or n > 1").drop("n"))
     keyed = docs.withColumn("_content", content_id())
     listed = may_be_in(members.select("_content"), "_content")
     checked = keyed.where(listed).join(members, "_content", "left_anti")
