@@ -112,6 +112,21 @@ def test_toxicity_learns_marked_words(spark):
     assert toxicity.train(docs, known.limit(0)) is None
 
 
+def test_toxicity_learns_a_stem_with_many_endings(spark):
+    rng = random.Random(12)
+    common, endings = words(6, 400), words(13, 3000)
+    rows = []
+    for i in range(600):
+        forms = [f"schänd{e}" for e in rng.sample(endings, 4 if i % 6 == 0 else i % 6 == 1)]
+        text = rng.choices(common, k=60) + forms
+        rng.shuffle(text)
+        rows.append((i, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    known = spark.createDataFrame([(i, int(i % 6 == 0)) for i in range(200, 600)], "doc_id long, toxic int")
+    scored = dict(docs.select("doc_id", toxicity.toxicity(F.col("text"), toxicity.train(docs, known))).collect())
+    assert [i for i in range(200) if scored[i] >= 0.5] == list(range(0, 200, 6))
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(7)
     centres = rng.normal(size=(40, 24))

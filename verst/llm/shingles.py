@@ -90,6 +90,13 @@ class Words:
         back = powers(pow(BASE, -1, 1 << 64), len(raw))
         self.hashes = mix((total[self.ends] - total[self.starts]) * back[self.starts])
         self.bounds = np.searchsorted(self.starts, self.origins)
+        self._total, self._back = total, back
+
+    def beginnings(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the words longer than ``size`` bytes, and hashes of their first ``size`` bytes."""
+        longer = np.flatnonzero(self.ends - self.starts > size)
+        starts = self.starts[longer]
+        return longer, mix((self._total[starts + size] - self._total[starts]) * self._back[starts] + np.uint64(size))
 
 
 def join_hashes(words: np.ndarray, size: int) -> np.ndarray:

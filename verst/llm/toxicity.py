@@ -1,7 +1,10 @@
-"""Toxicity scores by logistic regression over hashed word n-grams.
+"""Toxicity scores by logistic regression over hashed word n-grams and word beginnings.
 
-A text is the set of its words, neighbouring word pairs and pairs with one word
-between them, hashed into a fixed number of buckets. FTRL-proximal learns one
+A text is the set of its words, neighbouring word pairs, pairs with one word
+between them, and beginnings of longer words, hashed into a fixed number of
+buckets. In languages that inflect or compound, each form of a toxic word is
+rare but they begin alike; how often a beginning occurs tells such a text from
+one with a chance hit, so its first few repeats are features too. FTRL-proximal learns one
 weight per bucket with a rate of its own; its L1 term keeps weights at exactly
 zero until a feature has shown enough evidence, so the model is a short list
 that every task can hold.
@@ -26,6 +29,9 @@ from verst.llm.shingles import ALPHANUMERIC, BASE, Words, mix, slices
 from verst.sources.tables import read_table
 
 BUCKET_BITS = 20
+#: Lengths in bytes of the word beginnings, and how many of their occurrences in a text count.
+BEGINNINGS = range(4, 9)
+OCCURRENCES = 3
 #: At most so many labelled rows are used to fit the model.
 TRAINING_ROWS = 8192
 
@@ -51,8 +57,12 @@ class Rates(NamedTuple):
     passes: int = 2
 
 
+def _bucket(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Text position and bucket of every feature occurrence."""
+    """Text position and bucket of every feature, some more than once."""
     words = Words(texts, ALPHANUMERIC)
     text = np.repeat(np.arange(len(texts)), np.diff(words.bounds))
     owner, hashed = [text], [words.hashes]
@@ -60,7 +70,15 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         same = np.flatnonzero(text[gap:] == text[:-gap])
         owner.append(text[same])
         hashed.append(mix(words.hashes[same] * np.uint64(BASE) + words.hashes[same + gap] + np.uint64(gap)))
-    return np.concatenate(owner), (np.concatenate(hashed) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+    buckets = [_bucket(np.concatenate(hashed))]
+    for size in BEGINNINGS:
+        longer, begun = words.beginnings(size)
+        keys = np.sort((text[longer] << BUCKET_BITS) | _bucket(begun))
+        for before in range(OCCURRENCES):
+            again = keys[before:][keys[before:] == keys[: max(0, len(keys) - before)]]
+            owner.append(again >> BUCKET_BITS)
+            buckets.append((again + before * (BASE >> 44)) & ((1 << BUCKET_BITS) - 1))
+    return np.concatenate(owner), np.concatenate(buckets)
 
 
 def _distinct(texts: pa.Array) -> Iterator[np.ndarray]:
