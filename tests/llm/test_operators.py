@@ -241,6 +241,15 @@ def test_license_spans_and_changed_words(spark):
     assert got[1].coverage == 1 and (got[1].start, got[1].end) == (0, len(rows[1][1]))
 
 
+@pytest.mark.parametrize("between", ["", "a: ", "one two three four: ", " ".join(words(14, 15)) + " "])
+def test_every_repeat_of_a_license_notice_is_found(spark, between):
+    notices = ["Licensed under the MIT License. ", "Licensed under the MIT License. ", "Licensed under the Other License. "] * 10
+    text = "".join(between + n for n in notices)
+    want = [(m.start(), m.end()) for m in re.finditer("Licensed under the MIT License", text)]
+    got = license_scan.find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).orderBy("start").collect()
+    assert [(r.start, r.end) for r in got] == want and {r.license for r in got} == {"MIT"}
+
+
 def test_packing_places_every_word_once(spark):
     rng = random.Random(10)
     sizes = [(i, rng.choice([0, 3, 100, 511, 700, 9000])) for i in range(300)]

@@ -16,6 +16,7 @@ words stays.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from importlib.resources import files
@@ -102,27 +103,41 @@ def align(template: np.ndarray, words: np.ndarray, shift: int, band: int = BAND)
 
 def scan(words: np.ndarray, runs: np.ndarray, hits: np.ndarray, index: Index) -> list[tuple[int, int, int, int]]:
     """Template, matched words, first and last word of every match in one document."""
-    starts = defaultdict(set)
+    starts, places = defaultdict(set), defaultdict(list)
     for at in hits.tolist():
         for t, place in index.places[int(runs[at])]:
             starts[t].add(at - place)
+            places[t].append(at)
     found = []
+
+    def hit(t: int, low: int, high: int) -> bool:
+        """Whether a run of the template that is in the index lies between two words."""
+        at = bisect_left(places[t], low)
+        return at < len(places[t]) and places[t][at] + RUN_WORDS <= high
+
     for t, shifts in starts.items():
         template, done = index.templates[t].words, None
+        needed = LEAST_COVERAGE * len(template)
         for shift in sorted(shifts):
-            if done is not None and shift - done <= BAND:
-                continue  # inside the last band
+            if done is not None and shift - done <= BAND // 2:
+                continue  # well inside the last band
             done = shift + BAND // 2
-            low = max(0, shift - BAND)
-            near = words[low : shift + len(template) + 2 * BAND + 1].tolist()
-            matched, first, last = align(template, near, done - low)
-            if matched >= LEAST_COVERAGE * len(template):
-                found.append((matched, -t, low + first, low + last))
+            parts = [(max(0, shift - BAND), min(len(words), shift + len(template) + 2 * BAND + 1))]
+            while parts:  # a band may hold several matches: what lies before and after each is searched again
+                low, high = parts.pop()
+                if not hit(t, low, high) or np.isin(words[low:high], template).sum() < needed:
+                    continue
+                matched, first, last = align(template, words[low:high].tolist(), done - low)
+                if matched >= needed and hit(t, low + first, low + last):
+                    found.append((matched, -t, low + first, low + last))
+                if matched:
+                    parts += [(low, low + first), (low + last, high)]
     chosen: list[tuple[int, int, int, int]] = []
     taken: list[tuple[int, int]] = []
-    for matched, t, first, last in sorted(found, reverse=True):
-        if all(last <= a or b <= first for a, b in taken):
-            taken.append((first, last))
+    for matched, t, first, last in sorted(set(found), reverse=True):
+        at = bisect_left(taken, (first, last))
+        if (not at or taken[at - 1][1] <= first) and (at == len(taken) or last <= taken[at][0]):
+            taken.insert(at, (first, last))
             chosen.append((-t, matched, first, last))
     return sorted(chosen, key=lambda m: m[2])
 
