@@ -144,6 +144,23 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 906))
 
 
+@pytest.mark.parametrize("whole_rows", [embedding_dedup.WHOLE_ROWS, 100])
+@pytest.mark.parametrize("shared", [0.0, 1.0])
+def test_links_near_the_threshold_are_found(spark, monkeypatch, whole_rows, shared):
+    monkeypatch.setattr(embedding_dedup, "WHOLE_ROWS", whole_rows)
+    rng = np.random.default_rng(11)
+    mean = np.full(64, shared / 8)
+    first = embedding_dedup.unit(rng.normal(size=(1500, 64)) / 8 + mean)
+    aside = rng.normal(size=first.shape)
+    aside = embedding_dedup.unit(aside - (aside * first).sum(axis=1)[:, None] * first)
+    cosine = rng.uniform(0.9301, 0.95, 1500)[:, None]
+    vectors = np.concatenate([first, cosine * first + np.sqrt(1 - cosine**2) * aside])
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    got = embedding_dedup.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    linked = got.where("n_links > 0").count()
+    assert linked == 3000 if whole_rows > 3000 else linked >= 2998
+
+
 def test_fingerprints_and_edited_neighbours(spark, odd_rows):
     rows = {r.doc_id: r.text or "" for r in odd_rows.collect()}
     order = sorted(rows, reverse=True)

@@ -1,10 +1,14 @@
-"""Near-duplicate vectors by iterative quantisation.
-
-A rotation learnt on a bounded sample turns each vector into 64 balanced bits:
-codes alternate with the orthogonal matrix that fits them best. The eight bytes
-of a code are eight hash tables; vectors that share a byte in the same table
-and differ in few bits overall are candidates, and the original vectors decide
-by their cosine in double precision.
+"""Near-duplicate vectors: all pairs of small groups, iterative quantisation for large ones.
+
+Vectors with equal labels and lengths form a group. Of a group up to some
+thousand vectors all pairs are compared. For larger ones, rotations learnt on a
+bounded sample turn each vector into balanced bits: codes alternate with the
+orthogonal matrix that fits them best. Each byte of a code is a hash table, and
+vectors that share a byte in the same table are candidates. How many tables it
+takes depends on the cosine and on how much the vectors have in common, so
+rotations are added until pairs planted in the sample at just that cosine all
+meet; if they never do, all pairs are compared here too. The original vectors
+decide by their cosine in double precision.
 
 Equal vectors are one class with a count. Buckets are compared in blocks of
 bounded size, and a pair that several tables find counts in the first of them
@@ -33,13 +37,15 @@ from verst.llm.links import (
 )
 from verst.sources.tables import read_table
 
-BITS, TABLES = 64, 8
+BITS = 64
 #: The rotation is learnt from so many vectors at most, chosen by a hash of their id.
 SAMPLE_ROWS = 16384
 ROUNDS = 50
-#: Codes of vectors at cosine 0.93 differ in 8 bits on average; more than this is very rare.
-RADIUS = 20
+#: So many rotations, of eight tables each, are tried before all pairs are compared.
+MOST_ROTATIONS = 16
 BLOCK = 1024
+#: Up to this size a group is compared whole, which copies each vector once for every block.
+WHOLE_ROWS = 16 * BLOCK
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -67,24 +73,45 @@ def learn_rotation(vectors: np.ndarray, seed: int = 1) -> tuple[np.ndarray, np.n
 
 
 def encode(vectors: np.ndarray, centre: np.ndarray, projection: np.ndarray) -> np.ndarray:
-    """Eight bytes of sign bits per vector; other lengths are cut or padded with zeros to the learnt one."""
-    held = np.zeros((len(vectors), len(centre)))
-    width = min(vectors.shape[1], len(centre))
-    held[:, :width] = vectors[:, :width]
-    return np.packbits((held - centre) @ projection > 0, axis=1)
+    """The sign bits of each vector, as bytes."""
+    return np.packbits((vectors - centre) @ projection > 0, axis=1)
+
+
+def plant(vectors: np.ndarray, cosine: float, seed: int = 1) -> np.ndarray:
+    """For each vector one at the given cosine to it: half lean towards another vector, half anywhere."""
+    towards = np.random.default_rng(seed).normal(size=vectors.shape)
+    towards[::2] = np.roll(vectors, 1, axis=0)[::2] + 1e-6 * towards[::2]
+    towards -= np.einsum("ij,ij->i", towards, vectors)[:, None] * vectors
+    length = np.maximum(np.linalg.norm(towards, axis=1, keepdims=True), 1e-300)
+    return cosine * vectors + np.sqrt(max(0.0, 1 - cosine**2)) * towards / length
+
 
+def learn_tables(vectors: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray] | None:
+    """Centre and projection for as many tables as planted pairs need to meet; None if they never do."""
+    near, apart, found = plant(vectors, cosine), np.ones(len(vectors), bool), []
+    while apart.any():
+        if len(found) == MOST_ROTATIONS:
+            return None
+        centre, projection = learn_rotation(vectors, len(found) + 1)
+        apart &= (encode(vectors, centre, projection) != encode(near, centre, projection)).all(axis=1)
+        found.append(projection)
+    return centre, np.concatenate(found, axis=1)
+
+
+def _coded(learnt: dict[int, tuple[np.ndarray, np.ndarray]]):
+    """Codes of vectors by the tables learnt for their length."""
 
-def _coded(centre: np.ndarray, projection: np.ndarray):
     @F.arrow_udf("binary")
     def code(embedding: pa.Array) -> pa.Array:
         sizes = embedding.value_lengths().to_numpy()
         flat, ends = embedding.flatten().to_numpy(), np.cumsum(sizes)
-        out = np.zeros((len(sizes), TABLES), np.uint8)
-        for size in np.unique(sizes).tolist():
+        out = [b""] * len(sizes)
+        for size in learnt.keys() & set(sizes.tolist()):
             rows = np.flatnonzero(sizes == size)
             vectors = flat[(ends[rows] - size)[:, None] + np.arange(size)]
-            out[rows] = encode(unit(vectors), centre, projection)
-        return pa.array([row.tobytes() for row in out], pa.binary())
+            for row, own in zip(rows.tolist(), encode(unit(vectors), *learnt[size])):
+                out[row] = own.tobytes()
+        return pa.array(out, pa.binary())
 
     return code
 
@@ -93,7 +120,7 @@ def _compare(cosine: float):
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_cells(batches):
             ids, side, copies, place = (table.column(c).to_numpy() for c in ("rep", "side", "copies", "place"))
-            codes = np.frombuffer(b"".join(table.column("code").to_pylist()), np.uint8).reshape(-1, TABLES)
+            codes = table.column("code").to_pylist()
             embedding = table.column("embedding").combine_chunks()
             flat, ends = embedding.flatten().to_numpy(), np.cumsum(embedding.value_lengths().to_numpy())
             out: tuple[list, ...] = ([], [], [])
@@ -101,17 +128,18 @@ def _compare(cosine: float):
                 vectors = unit(flat[ends[first - 1] if first else 0 : ends[last - 1]].reshape(last - first, -1))
                 order = np.argsort(ids[first:last], kind="stable")
                 vectors, at, n = vectors[order], side[first:last][order], copies[first:last][order]
-                code = codes[first:last][order]
-                packed, left, right = code.view(np.uint64)[:, 0], [], []
+                code = np.frombuffer(b"".join(codes[first:last]), np.uint8).reshape(last - first, len(codes[first]))[order]
+                left, right = [], []
                 for row in range(0, len(order), 256):
-                    near = np.bitwise_count(packed[row : row + 256, None] ^ packed[None]) <= RADIUS
-                    i, j = np.nonzero(near & comparable(at, row, min(row + 256, len(order))))
+                    dots = vectors[row : row + 256] @ vectors.T
+                    i, j = np.nonzero((dots >= cosine - 1e-9) & comparable(at, row, min(row + 256, len(order))))
+                    close = dots[i, j]
                     i += row
-                    fresh = ~(code[i, : place[first]] == code[j, : place[first]]).any(axis=1)
-                    i, j = i[fresh], j[fresh]
-                    close = np.einsum("ij,ij->i", vectors[i], vectors[j]) >= cosine
-                    left.append(i[close])
-                    right.append(j[close])
+                    edge = np.flatnonzero(close < cosine + 1e-9)  # summed in the same order in every cell
+                    close[edge] = np.einsum("ij,ij->i", vectors[i[edge]], vectors[j[edge]])
+                    fresh = (close >= cosine) & ~(code[i, : place[first]] == code[j, : place[first]]).any(axis=1)
+                    left.append(i[fresh])
+                    right.append(j[fresh])
                 i, j = np.concatenate(left), np.concatenate(right)
                 links = np.bincount(i, n[j], len(order)) + np.bincount(j, n[i], len(order))
                 hit = np.flatnonzero(links)
@@ -140,20 +168,23 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
         .agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"), F.first("label").alias("label"),
              F.first("embedding").alias("embedding"))
     )
-    sample = classes.select("embedding").orderBy(F.xxhash64("rep"), "rep").limit(SAMPLE_ROWS).toArrow().column(0)
-    lengths = sample.combine_chunks().value_lengths().to_numpy() if len(sample) else np.zeros(0, int)
-    if not len(lengths):
-        return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                              F.lit(True).alias("kept"))
-    common = np.bincount(lengths).argmax()
-    same = np.repeat(lengths == common, lengths)
-    centre, projection = learn_rotation(unit(sample.combine_chunks().flatten().to_numpy()[same].reshape(-1, common)))
-    tables = classes.where("rep is not null").withColumn("code", _coded(centre, projection)("embedding")).select(
-        "rep", "copies", "label", "embedding", "code", F.explode(F.sequence(F.lit(0), F.lit(TABLES - 1))).alias("place")
-    )
-    buckets = tables.withColumn(
-        "bucket", F.xxhash64("label", F.size("embedding"), "place", F.expr("substring(code, place + 1, 1)"))
-    ).drop("label")
+    groups = classes.where("rep is not null").withColumn("n", F.size("embedding")).withColumn("group", F.xxhash64("label", "n"))
+    large = saved(groups.groupBy("group", "n").agg(F.count("*").alias("members")).where(F.col("members") > WHOLE_ROWS))
+    learnt = {}
+    for (size,) in large.select("n").distinct().collect():
+        members = groups.where(F.col("n") == size).join(F.broadcast(large.select("group")), "group", "left_semi")
+        sample = members.select("embedding").orderBy(F.xxhash64("rep"), "rep").limit(SAMPLE_ROWS).toArrow().column(0)
+        tables = learn_tables(unit(sample.combine_chunks().flatten().to_numpy().reshape(-1, size)), cosine)
+        if tables:
+            learnt[size] = tables
+    code = F.lit(b"")
+    if learnt:
+        groups = groups.join(F.broadcast(large.select("group", "members")), "group", "left")
+        code = F.when(F.col("members").isNotNull(), _coded(learnt)("embedding")).otherwise(code)
+    buckets = groups.withColumn("code", code).select(
+        "rep", "copies", "embedding", "code", "group",
+        F.explode(F.sequence(F.lit(0), F.greatest(F.length("code"), F.lit(1)) - 1)).alias("place"),
+    ).withColumn("bucket", F.xxhash64("group", "place", F.expr("substring(code, place + 1, 1)"))).drop("group")
     found = saved(
         by_cell(cells(buckets, "bucket", "rep", BLOCK)).mapInArrow(_compare(cosine), "rep long, links long, root long")
     )
