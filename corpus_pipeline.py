@@ -68,8 +68,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place all documents, repeats included, into training sequences."""
-    return packing.pack(packing.sized(docs))
+    """Place all documents, repeats included, into training sequences; each piece carries its own text."""
+    keyed = docs.select(content_id().alias("_content"), "doc_id", "text")
+    packed = packing.pack(packing.sized(keyed.select(F.col("_content").alias("doc_id"), "text")))
+    texts = keyed.dropDuplicates(["_content"]).select("_content", "doc_id", F.posexplode(packing.cut(F.col("text"))).alias("_piece", "text"))
+    texts = texts.withColumn("first_word", F.col("_piece").cast("long") * max(packing.LENGTHS)).drop("_piece")
+    return packed.withColumnRenamed("doc_id", "_content").join(texts, ["_content", "first_word"]).select(
+        "doc_id", "first_word", "n_words", "sequence_id", "offset", "sequence_length", "text"
+    )
 
 
 STAGES = [

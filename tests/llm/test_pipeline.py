@@ -26,3 +26,16 @@ def test_repeated_and_missing_ids(spark, scratch):
     assert sorted(r.text or "" for r in kept.collect()) == sorted([*text[:6], "", "", ""])
     words = sum(len((r.text or "").split()) for r in corpus_pipeline.mix_sources(spark, docs, scratch).collect())
     assert abs(words - 1.5 * 8 * 80) <= 160
+
+
+def test_packed_pieces_carry_the_masked_text(spark, scratch):
+    # The password is made up for the test.
+    long = " ".join(f"é{i}" for i in range(9000))
+    rows = [(1, 'first  password: "hunter22" end'), (1, "other text"), (1, "other text"), (None, "no id"), (2, long), (3, None), (4, " ")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = corpus_pipeline.mask_secrets(spark, docs, scratch)
+    got = corpus_pipeline.pack_sequences(spark, masked, scratch).orderBy("first_word").collect()
+    assert all(len(r.text.split()) == r.n_words for r in got)
+    assert sorted(r.text for r in got if r.doc_id == 1) == ['first  [secret]" end', "other text", "other text"]
+    assert [r.text for r in got if r.doc_id is None] == ["no id"]
+    assert " ".join(r.text for r in got if r.doc_id == 2) == long and len(got) == 7

@@ -20,10 +20,11 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from verst.llm.links import by_cell, saved, spans, whole_cells
 from verst.llm.mixing import word_count
+from verst.llm.shingles import Words, slices
 from verst.sources.tables import read_table
 
 LENGTHS = (512, 1024, 2048, 4096)
@@ -105,6 +106,24 @@ def pack(documents: DataFrame, lengths: Sequence[int] = LENGTHS) -> DataFrame:
     )
 
 
+def cut(text: Column, words: int = max(LENGTHS)) -> Column:
+    """The texts of a document's pieces, each of so many words but the last."""
+
+    @F.arrow_udf("array<string>")
+    def pieces(texts: pa.Array) -> pa.Array:
+        out = []
+        for part in slices(pa.RecordBatch.from_arrays([texts], ["text"])):
+            found = Words(part.column(0))
+            for first, stop in zip(found.bounds[:-1].tolist(), found.bounds[1:].tolist()):
+                out.append([
+                    found.raw[found.starts[at] : found.ends[min(at + words, stop) - 1]].tobytes().decode()
+                    for at in range(first, stop, words)
+                ])
+        return pa.array(out, pa.list_(pa.string()))
+
+    return pieces(text.cast("string"))
+
+
 def sized(docs: DataFrame) -> DataFrame:
     """doc_id and number of words of ``docs(doc_id, text)``, counted once."""
     return saved(docs.select(F.col("doc_id").cast("long").alias("doc_id"), word_count(F.col("text").cast("string")).alias("size")))
