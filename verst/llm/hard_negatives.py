@@ -80,9 +80,10 @@ class HyperplaneTree:
         self.points.append(points)
         self.children.append([])
         nearest = distances(sample, points).argmin(axis=1)
-        for child in range(len(points)):
-            own = sample[nearest == child]
-            self.children[node].append(self._grow(own, round(leaves * len(own) / len(sample))))
+        # One leaf for each child, and the others in proportion to its vectors.
+        share = np.cumsum(np.bincount(nearest, minlength=len(points))) * (leaves - len(points)) // len(sample)
+        for child, more in enumerate(np.diff(share, prepend=0).tolist()):
+            self.children[node].append(self._grow(sample[nearest == child], 1 + more))
         return node
 
     @staticmethod
