@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from verst.operators import search, text
+from verst.operators import search, similar, text
 from verst.sources.index_store import save_index
 from verst.sources.tables import read_table
 from verst.storage import input_digest, job_path, read_saved, write_version
@@ -151,6 +151,11 @@ def book_tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
     return search.tfidf(book_postings(spark, root), unit=BOOK)
 
 
+def find_similar_books(spark: SparkSession, root: str) -> DataFrame:
+    """The five other books whose weighted vocabulary is most like each book's."""
+    return similar.most_similar(book_tfidf_weights(spark, root), "book_id", 5)
+
+
 def term_weight_lookup(
     spark: SparkSession, root: str, requests: DataFrame, index: DataFrame | None = None
 ) -> DataFrame:

@@ -152,6 +152,26 @@ SELECT p.book_id, p.word,
        p.n / sum(p.n) OVER (PARTITION BY p.book_id) * i.idf AS tfidf
 FROM bpostings p JOIN bidf i USING (word)"""
 
+FIND_SIMILAR_BOOKS_SQL = "WITH" + _BOOK_POSTINGS + """,
+bw AS (
+    SELECT p.book_id, p.word, p.n / sum(p.n) OVER (PARTITION BY p.book_id) * i.idf AS w
+    FROM bpostings p JOIN bidf i USING (word)
+),
+lengths AS (SELECT book_id, sqrt(sum(w * w)) AS length FROM bw GROUP BY book_id),
+pairs AS (
+    SELECT a.book_id, b.book_id AS similar_id, sum(a.w * b.w) AS dot
+    FROM bw a JOIN bw b ON a.word = b.word AND a.book_id <> b.book_id
+    WHERE a.w <> 0
+    GROUP BY a.book_id, b.book_id
+),
+scored AS (
+    SELECT p.book_id, p.similar_id, p.dot / (x.length * y.length) AS similarity
+    FROM pairs p JOIN lengths x ON x.book_id = p.book_id JOIN lengths y ON y.book_id = p.similar_id
+)
+SELECT book_id, CAST(rank AS INTEGER) AS rank, similar_id, similarity FROM (
+    SELECT *, row_number() OVER (PARTITION BY book_id ORDER BY round(similarity, 9) DESC, similar_id) AS rank FROM scored
+) WHERE rank <= 5"""
+
 RANKED_SENTENCE_SEARCH_SQL = "WITH" + _POSTINGS + _QUERIES + """,
 w AS (
     SELECT p.book_id, p.sent_pos, p.word,
@@ -187,4 +207,5 @@ TEXT_SQL = {
     "search_books_all_words": SEARCH_BOOKS_ALL_WORDS_SQL,
     "book_tfidf_weights": BOOK_TFIDF_WEIGHTS_SQL,
     "ranked_sentence_search": RANKED_SENTENCE_SEARCH_SQL,
+    "find_similar_books": FIND_SIMILAR_BOOKS_SQL,
 }
