@@ -12,11 +12,15 @@ joined back to the frames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from verst.storage import materialize
+
 FRAME_SECONDS = 0.03
 THRESHOLD = 0.01
+#: Frames in which runs are found by one task.
+RUN_CHUNK = 4096
 
 
 def frame_size(frame_length: float) -> F.Column:
@@ -25,25 +29,27 @@ def frame_size(frame_length: float) -> F.Column:
     return F.floor(F.lit(float(frame_length)) * F.col("sr")).cast("long")
 
 
-def frame_energy(samples: DataFrame, frame_length: float = FRAME_SECONDS) -> DataFrame:
-    """Mean absolute amplitude of every full frame: ``(signal_id, frame,
-    energy_raw)``. A partial tail frame is dropped; each sample counts once."""
+def frame_energy(samples: DataFrame, frame_length: float = FRAME_SECONDS, repeated: bool = True) -> DataFrame:
+    """Mean absolute amplitude of every full frame: ``(signal_id, frame, sr,
+    energy_raw)``. A partial tail frame is dropped; each sample counts once.
+    Where no sample can be ``repeated``, frames are summed up before the shuffle."""
     size = frame_size(frame_length)
     framed = samples.select(
-        "signal_id", "idx", F.col("amp").cast("double").alias("amp"), size.alias("_size")
+        "signal_id", "idx", F.col("amp").cast("double").alias("amp"), "sr", size.alias("_size")
     ).filter(F.col("_size") > 0)
     framed = framed.withColumn("frame", F.floor(F.col("idx") / F.col("_size")).cast("long"))
+    if repeated:
+        framed = framed.repartition("signal_id", "frame").dropDuplicates(["signal_id", "frame", "idx"])
     return (
-        framed.repartition("signal_id", "frame")
-        .dropDuplicates(["signal_id", "frame", "idx"])
-        .groupBy("signal_id", "frame")
+        framed.groupBy("signal_id", "frame")
         .agg(
             F.count("*").alias("_n"),
             F.first("_size").alias("_size"),
+            F.first("sr").alias("sr"),
             F.avg(F.abs("amp")).alias("energy_raw"),
         )
         .filter(F.col("_n") == F.col("_size"))
-        .select("signal_id", "frame", "energy_raw")
+        .select("signal_id", "frame", "sr", "energy_raw")
     )
 
 
@@ -67,6 +73,51 @@ def detect_activity(
     return scaled.select("signal_id", "frame", "energy_raw", "energy", label.alias("label"))
 
 
+def merge_frames(frames: DataFrame) -> DataFrame:
+    """Longest runs of consecutive frames among the distinct ``(signal_id, frame)``,
+    as ``(signal_id, first, last)``.
+
+    Runs are found within chunks of ``RUN_CHUNK`` frames. Only those that touch
+    the edge of a chunk, two per chunk at most, are joined over the whole
+    recording, so an endless one spreads over many tasks.
+    """
+    chunk = F.floor(F.col("frame") / RUN_CHUNK)
+    place = F.row_number().over(Window.partitionBy("signal_id", "_chunk").orderBy("frame"))
+    runs = (
+        frames.select("signal_id", "frame", chunk.alias("_chunk"))
+        .withColumn("_run", F.col("frame") - place)
+        .groupBy("signal_id", "_chunk", "_run")
+        .agg(F.min("frame").alias("first"), F.max("frame").alias("last"))
+    )
+    at_edge = (F.pmod("first", F.lit(RUN_CHUNK)) == 0) | (F.pmod("last", F.lit(RUN_CHUNK)) == RUN_CHUNK - 1)
+    runs = runs.withColumn("_edge", at_edge)
+    recording = Window.partitionBy("signal_id").orderBy("first")
+    starts = F.coalesce(F.col("first") > F.lag("last").over(recording) + 1, F.lit(True))
+    joined = (
+        runs.filter("_edge")
+        .withColumn("_starts", starts.cast("long"))
+        .withColumn("_run", F.sum("_starts").over(recording))
+        .groupBy("signal_id", "_run")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    )
+    return runs.filter("not _edge").select("signal_id", "first", "last").union(joined.select("signal_id", "first", "last"))
+
+
+def find_speech(
+    samples: DataFrame, frame_length: float = FRAME_SECONDS, threshold: float = THRESHOLD, repeated: bool = True
+) -> DataFrame:
+    """Stretches of speech: one row per longest run of frames labelled 1, with
+    its first sample, the one after its last, and both in seconds."""
+    scaled = minmax_scale(frame_energy(samples, frame_length, repeated))
+    speech = materialize(scaled.filter(F.col("energy") > F.lit(threshold)).select("signal_id", "frame", "sr"))
+    rates = speech.groupBy("signal_id").agg(F.first("sr").alias("sr"))
+    start, end = F.col("first") * frame_size(frame_length), (F.col("last") + 1) * frame_size(frame_length)
+    return merge_frames(speech).join(rates, "signal_id").select(
+        "signal_id", start.alias("start_sample"), end.alias("end_sample"),
+        (start / F.col("sr")).alias("start_s"), (end / F.col("sr")).alias("end_s"),
+    )
+
+
 def active_share(scaled: DataFrame, thresholds: tuple[float, ...]) -> DataFrame:
     """Frames, speech frames and their share per recording and threshold."""
     counts = scaled.groupBy("signal_id").agg(

@@ -1,23 +1,16 @@
 """Readers for raw files: whole texts, word lists, image folders and WAV
 recordings, producing the tables the operators take.
 
-Each file is read by the task that holds it; nothing passes through the
-driver.
+Files are read by the tasks that hold them; nothing passes through the driver.
 """
 
 from __future__ import annotations
 
-import io
-import wave
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verst.operators.text import clean_word_list
-
-SAMPLE_SCHEMA = "signal_id long, idx long, amp double, sr int"
+from verst.sources.wav import WavSamples
 
 
 def read_corpus(spark: SparkSession, path: str) -> DataFrame:
@@ -47,41 +40,12 @@ def read_images(spark: SparkSession, path: str) -> DataFrame:
     return images.select(F.xxhash64("image.origin").alias("photo_id"), "image")
 
 
-def _decode_wav(content: bytes) -> tuple[np.ndarray, int]:
-    with wave.open(io.BytesIO(content)) as w:
-        n_channels, width, rate, n = w.getnchannels(), w.getsampwidth(), w.getframerate(), w.getnframes()
-        raw = w.readframes(n)
-    if width == 1:
-        x = (np.frombuffer(raw, dtype=np.uint8).astype(float) - 128.0) / 128.0
-    elif width == 2:
-        x = np.frombuffer(raw, dtype="<i2").astype(float) / 32768.0
-    elif width == 3:
-        low, middle, high = np.frombuffer(raw, dtype=np.uint8).reshape(-1, 3).T.astype(np.int32)
-        x = (low | middle << 8 | (high.astype(np.int8).astype(np.int32) << 16)) / 8388608.0
-    elif width == 4:
-        x = np.frombuffer(raw, dtype="<i4").astype(float) / 2147483648.0
-    else:
-        raise ValueError(f"unsupported sample width {width}")
-    return x.reshape(-1, n_channels).mean(axis=1), rate
-
-
-def _file_samples(pdf: pd.DataFrame) -> pd.DataFrame:
-    frames = []
-    for signal_id, content in zip(pdf["signal_id"], pdf["content"]):
-        amp, rate = _decode_wav(bytes(content))
-        frames.append(pd.DataFrame({
-            "signal_id": signal_id, "idx": np.arange(len(amp), dtype=np.int64), "amp": amp, "sr": np.int32(rate),
-        }))
-    if not frames:
-        return pd.DataFrame({"signal_id": [], "idx": [], "amp": [], "sr": []})
-    return pd.concat(frames, ignore_index=True)
-
-
-def read_samples(spark: SparkSession, path: str) -> DataFrame:
-    """PCM WAV recordings as mono samples ``(signal_id, idx, amp, sr)`` at
-    their own rate; channels are averaged and amplitudes scaled to [-1, 1).
-    ``signal_id`` is derived from the file path. One group per file, so a
-    task decodes one recording at a time."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.wav").load(path)
-    keyed = files.select(F.xxhash64("path").alias("signal_id"), "content")
-    return keyed.groupBy("signal_id").applyInPandas(_file_samples, SAMPLE_SCHEMA)
+def read_samples(spark: SparkSession, path: str, signal_id: Column | None = None) -> DataFrame:
+    """PCM WAV recordings of 8 to 32 bits as mono samples ``(signal_id, idx,
+    amp, sr)`` at their own rate; channels are averaged and amplitudes scaled to
+    [-1, 1). ``signal_id`` is an expression over the column ``path``, by default
+    a hash of it. Long recordings are read by several tasks."""
+    spark.dataSource.register(WavSamples)
+    samples = spark.read.format("wav_samples").load(path)
+    named = F.xxhash64("path") if signal_id is None else signal_id
+    return samples.select(named.alias("signal_id"), "idx", "amp", "sr")
