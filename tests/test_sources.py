@@ -123,3 +123,10 @@ def test_24_bit_recordings_keep_sign_and_scale(spark, scratch):
         w.writeframes(b"".join(v.to_bytes(3, "little", signed=True) for v in values))
     got = files.read_samples(spark, scratch).orderBy("idx").collect()
     assert [r.amp for r in got] == [v / 8388608 for v in values]
+
+
+@pytest.mark.parametrize("after, valid", [("", True), (" \n", True), ("]", False), ("] junk", False), ("][1]", False), ("}", False), (", 1", False), (',"y":1', False)])
+def test_a_payload_with_text_after_its_object_is_invalid(spark, after, valid):
+    payload = '{"puzzle": "%s", "solution": "%s"}' % ("0" * 81, "1" * 81)
+    df = spark.createDataFrame([(1, payload + after)], "grid_id long, payload string")
+    assert [r.valid for r in checks.parse_payloads(df).collect()] == [valid]

@@ -34,9 +34,12 @@ def parse_payloads(payloads: DataFrame, key: str = "grid_id", col: str = "payloa
     is one JSON object, with nothing after it, whose ``puzzle`` and
     ``solution`` are both strings of 81 digits. Repeated rows under one key
     are one payload."""
-    # Inside brackets, text after the object is a syntax error or a second element.
+    # Text after the object is a syntax error or a second element inside brackets,
+    # unless it closes them itself; then it is a syntax error inside braces.
     parsed = payloads.dropDuplicates([key]).select(
-        key, col, F.try_parse_json(F.concat(F.lit("["), F.col(col), F.lit("]"))).alias("_p")
+        key, col,
+        F.try_parse_json(F.concat(F.lit("["), F.col(col), F.lit("]"))).alias("_p"),
+        F.try_parse_json(F.concat(F.lit('{"x":'), F.col(col), F.lit("}"))).isNotNull().alias("_closed"),
     )
 
     def member(name: str) -> Column:
@@ -45,7 +48,7 @@ def parse_payloads(payloads: DataFrame, key: str = "grid_id", col: str = "payloa
 
     puzzle, solution = member("puzzle"), member("solution")
     alone = F.try_variant_get("_p", "$[1]", "variant").isNull()
-    valid = F.coalesce(alone & puzzle.rlike(GRID_TEXT) & solution.rlike(GRID_TEXT), F.lit(False))
+    valid = F.coalesce(F.col("_closed") & alone & puzzle.rlike(GRID_TEXT) & solution.rlike(GRID_TEXT), F.lit(False))
     return parsed.select(key, col, puzzle.alias("puzzle"), solution.alias("solution"), valid.alias("valid"))
 
 
