@@ -61,7 +61,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
     open_level = F.when(level * F.col("weight") <= F.col("most"), level)
     return (
         ranked.withColumn("level", open_level)
-        .withColumn("level", F.min_by("level", F.when(F.col("level").isNotNull(), F.col("most") / F.col("weight"))).over(everything))
+        .withColumn("level", F.max("level").over(everything))
         .select("origin", "source_size",
                 F.least("most", F.coalesce(F.col("level") * F.col("weight"), F.col("most"))).alias("target"))
     )
