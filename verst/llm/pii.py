@@ -7,10 +7,10 @@ gets the same surrogate everywhere, so references stay intact.
 
 Two entities never share a surrogate. An entity's letters and digits, each
 within its own class (vowel, consonant, digit; Latin or Cyrillic; upper or
-lower case), are the digits of one number, and a keyed permutation of all
-numbers of that form replaces it. Where a surrogate must pass a check, such as
-a card's check digit, the permutation is applied again until it does, which keeps
-it one-to-one. Given names are permuted within the names of the same gender and
+lower case), are the digits of one number, which is replaced by the next one in a
+keyed cycle of all numbers of that form. So nothing stays as it is. Where a surrogate must pass a check, such as
+a card's check digit, the cycle is followed until it does, which keeps it
+one-to-one. Given names are replaced within the names of the same gender and
 script, and Russian surnames keep their gendered endings.
 
 No step compares documents with each other, so nothing is shuffled. Defined
@@ -36,9 +36,11 @@ TRIAL_KEY = "trial"
 #: Common given names by script and gender.
 GIVEN_NAMES = (
     "James John Robert Michael William David Richard Joseph Thomas Charles Daniel Matthew Anthony Mark Paul Steven"
-    " Andrew Peter Hans Klaus Jürgen Wolfgang Pierre Jean Michel Philippe Carlos Juan José Luis Miguel Antonio",
+    " Andrew Peter Hans Klaus Jürgen Wolfgang Pierre Jean Michel Philippe Carlos Juan José Luis Miguel Antonio"
+    " Lars Erik Björn Stefan Marco Luca Giovanni Paolo Pavel Ivan Dmitri Ahmed Mohammed Omar Hiroshi Kenji Wei Raj",
     "Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Nancy Lisa Margaret Sandra Emily Emma"
-    " Anna Laura Ursula Monika Sabine Petra Marie Sophie Nathalie Isabelle María Carmen Ana Isabel Lucía Elena",
+    " Anna Laura Ursula Monika Sabine Petra Marie Sophie Nathalie Isabelle María Carmen Ana Isabel Lucía Elena"
+    " Ingrid Astrid Birgit Greta Giulia Chiara Francesca Olga Natalia Irina Svetlana Fatima Aisha Yuki Mei Priya",
     "Александр Сергей Дмитрий Андрей Алексей Иван Михаил Николай Владимир Павел Пётр Юрий Олег Игорь Виктор Максим",
     "Анна Мария Елена Ольга Наталья Татьяна Ирина Светлана Екатерина Юлия Людмила Галина Дарья Вера Надежда София",
 )
@@ -62,21 +64,32 @@ ENTITY = re.compile(
 RUSSIAN_ENDING = re.compile(r"(?:ов|ев|ёв|ин|ын)а?$|ск(?:ий|ая)$")
 
 
-def permute(value: int, size: int, key: bytes, tweak: str) -> int:
-    """A keyed permutation of 0 ... size - 1: six Feistel rounds over an even
-    number of bits, repeated until the result is in range."""
+def permute(value: int, size: int, key: bytes, tweak: str, back: bool = False) -> int:
+    """A keyed permutation of 0 ... size - 1, or its inverse: six Feistel rounds
+    over an even number of bits, repeated until the result is in range."""
     half = max(1, ((size - 1).bit_length() + 1) // 2)
     mask = (1 << half) - 1
+
+    def mixed(step: int, part: int) -> int:
+        return int.from_bytes(hashlib.shake_256(b"%s|%s|%d|%d" % (key, tweak.encode(), step, part)).digest(half // 8 + 1), "big") & mask
+
     while True:
         left, right = value >> half, value & mask
-        for step in range(6):
-            seed = b"%s|%s|%d|%d" % (key, tweak.encode(), step, right)
-            left, right = right, left ^ (int.from_bytes(hashlib.shake_256(seed).digest(half // 8 + 1), "big") & mask)
+        for step in reversed(range(6)) if back else range(6):
+            if back:
+                left, right = right ^ mixed(step, left), left
+            else:
+                left, right = right, left ^ mixed(step, right)
         value = left << half | right
         if value < size:
             return value
 
 
+def replace_number(value: int, size: int, key: bytes, tweak: str) -> int:
+    """The number after ``value`` in a keyed cycle of 0 ... size - 1, so none stays as it is."""
+    return permute((permute(value, size, key, tweak) + 1) % size, size, key, tweak, back=True)
+
+
 def same_form(text: str, key: bytes, tweak: str, fixed: Callable[[int], bool] = lambda i: False) -> str:
     """Permute the letters and digits of ``text`` within their classes, but for ``fixed`` positions."""
     at = [(i, c, c.index(ch)) for i, ch in enumerate(text) if not fixed(i) for c in CLASSES if ch in c]
@@ -84,7 +97,7 @@ def same_form(text: str, key: bytes, tweak: str, fixed: Callable[[int], bool] =
     for _, c, digit in at:
         value, size = value * len(c) + digit, size * len(c)
     form = "".join(str(CLASSES.index(c)) for _, c, _ in at)
-    value = permute(value, size, key, f"{tweak}|{form}") if size > 1 else 0
+    value = replace_number(value, size, key, f"{tweak}|{form}") if size > 1 else 0
     out = list(text)
     for i, c, _ in reversed(at):
         value, digit = divmod(value, len(c))
@@ -108,7 +121,7 @@ def surrogate_name(name: str, key: bytes) -> str:
     for word in name.split(" "):
         pool = next((p.split() for p in GIVEN_NAMES if word in p.split()), None)
         if pool:
-            words.append(pool[permute(pool.index(word), len(pool), key, pool[0])])
+            words.append(pool[replace_number(pool.index(word), len(pool), key, pool[0])])
         else:
             ending = RUSSIAN_ENDING.search(word)
             kept = ending.start() if ending else len(word)
@@ -122,7 +135,7 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
         return surrogate_name(value, key)
     if kind == "ip":
         number = int.from_bytes(bytes(int(p) for p in value.split(".")), "big")
-        return ".".join(str(b) for b in permute(number, 1 << 32, key, kind).to_bytes(4, "big"))
+        return ".".join(str(b) for b in replace_number(number, 1 << 32, key, kind).to_bytes(4, "big"))
     if kind == "email":
         top = value.rindex(".")
         return same_form(value, key, kind, lambda i: i > top)
