@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from verst.operators import search, similar, text
+from verst.operators import abbreviations, search, similar, text
 from verst.sources.index_store import save_index
 from verst.sources.tables import read_table
 from verst.storage import input_digest, job_path, read_saved, write_version
@@ -38,6 +38,11 @@ def segment_sentences(spark: SparkSession, root: str) -> DataFrame:
     return text.segment_sentences(current_books(spark, root))
 
 
+def learn_abbreviations(spark: SparkSession, root: str) -> DataFrame:
+    """Words that the books use as abbreviations, after which a full stop ends no sentence."""
+    return abbreviations.learn_abbreviations(current_books(spark, root))
+
+
 def spread_sentences(spark: SparkSession, root: str) -> DataFrame:
     """Sentences spread over the configured shuffle partitions by their key.
 

@@ -152,6 +152,25 @@ SELECT p.book_id, p.word,
        p.n / sum(p.n) OVER (PARTITION BY p.book_id) * i.idf AS tfidf
 FROM bpostings p JOIN bidf i USING (word)"""
 
+LEARN_ABBREVIATIONS_SQL = "WITH" + _CURRENT + r""",
+dotted AS (SELECT lower(unnest(regexp_extract_all(body, '\p{L}[\p{L}\p{M}.]*'))) AS t FROM cur),
+words AS (SELECT t, regexp_replace(t, '\.+$', '') AS word FROM dotted),
+counts AS (
+    SELECT word, count(*) AS n, count(*) FILTER (WHERE length(t) = length(word) + 1) AS n_dot FROM words GROUP BY word
+),
+share AS (SELECT sum(n_dot) / sum(n) AS p FROM counts),
+parts AS (
+    SELECT *, n - n_dot AS k, length(word) - length(replace(word, '.', '')) AS s, length(replace(word, '.', '')) AS m
+    FROM counts, share WHERE n_dot > 0
+),
+scored AS (
+    SELECT word, n, n_dot,
+           2 * (n_dot * ln(0.99 / p) + CASE WHEN k > 0 THEN k * ln(0.01 / (1 - p)) ELSE 0 END) * (s + 1)
+           / (exp(m) * pow(CAST(m AS DOUBLE), k)) AS score
+    FROM parts
+)
+SELECT word, CAST(n AS BIGINT) AS n, CAST(n_dot AS BIGINT) AS n_dot, score FROM scored WHERE score >= 0.3"""
+
 FIND_SIMILAR_BOOKS_SQL = "WITH" + _BOOK_POSTINGS + """,
 bw AS (
     SELECT p.book_id, p.word, p.n / sum(p.n) OVER (PARTITION BY p.book_id) * i.idf AS w
@@ -208,4 +227,5 @@ TEXT_SQL = {
     "book_tfidf_weights": BOOK_TFIDF_WEIGHTS_SQL,
     "ranked_sentence_search": RANKED_SENTENCE_SEARCH_SQL,
     "find_similar_books": FIND_SIMILAR_BOOKS_SQL,
+    "learn_abbreviations": LEARN_ABBREVIATIONS_SQL,
 }
