@@ -5,7 +5,7 @@ work on row blocks: Spark groups the cells of each block of rows, NumPy does
 the dense arithmetic inside the task, and Spark combines the per-block
 results. No matrix is ever gathered whole into one task or the driver:
 
-* ``gram`` sums per-block ``A_b^T A_b``.
+* ``matmul`` and ``gram`` add up products of square tiles.
 * ``factorize`` is a tall-skinny QR (TSQR): each block is reduced to its
   triangular factor ``R_b``, the R factors are merged in a tree of QR steps,
   and only the final small ``n x n`` stack is decomposed by SVD. Wide
@@ -23,6 +23,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from verst.operators.tiles import multiply, transpose
+
 # Cells handed to one NumPy call (about 2 MB of doubles).
 BLOCK_CELLS = 1 << 18
 # R factors merged per QR step of the reduction tree.
@@ -82,18 +84,9 @@ def fill_column(cells: DataFrame, value: float = 0.0, column: int | None = None)
 
 
 def matmul(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Product of cell tables with matching ``matrix_id``:
-    ``c(i, l) = sum_j a(i, j) * b(j, l)``, an equi-join on the inner index
-    with partial aggregation of the products. Cells absent from either side
-    count as zero."""
-    left = a.select("matrix_id", "i", F.col("j").cast("long").alias("_k"), F.col("v").alias("_a"))
-    right = b.select("matrix_id", F.col("i").cast("long").alias("_k"), F.col("j").alias("_l"), F.col("v").alias("_b"))
-    return (
-        left.join(right, ["matrix_id", "_k"])
-        .groupBy("matrix_id", "i", "_l")
-        .agg(F.sum(F.col("_a") * F.col("_b")).alias("v"))
-        .select("matrix_id", "i", F.col("_l").alias("j"), "v")
-    )
+    """Product of cell tables with matching ``matrix_id``, ``c(i, l) = sum_j
+    a(i, j) * b(j, l)``, tile by tile. Cells absent from either side count as zero."""
+    return multiply(a, b).select("matrix_id", "i", F.col("j").cast(b.schema["j"].dataType).alias("j"), "v")
 
 
 def shapes(cells: DataFrame) -> DataFrame:
@@ -110,29 +103,10 @@ def _dense(pdf: pd.DataFrame, first_row: int, n_cols: int, r: str = "_r", c: str
     return a
 
 
-def _gram_block(pdf: pd.DataFrame) -> pd.DataFrame:
-    n_cols = int(pdf["_nc"].iloc[0])
-    a = _dense(pdf, int(pdf["_block"].iloc[0]) * int(pdf["_block_rows"].iloc[0]), n_cols, "i", "j")
-    g = a.T @ a
-    jj, ll = np.meshgrid(np.arange(n_cols), np.arange(n_cols), indexing="ij")
-    return pd.DataFrame(
-        {"matrix_id": pdf["matrix_id"].iloc[0], "j": jj.ravel(), "l": ll.ravel(), "g": g.ravel()}
-    )
-
-
 def gram(cells: DataFrame) -> DataFrame:
-    """``A^T A`` per matrix: block products summed by ``(matrix_id, j, l)``."""
-    sh = shapes(cells).select(
-        "matrix_id",
-        F.col("n_cols").cast("int").alias("_nc"),
-        F.greatest(F.lit(1), _div(BLOCK_CELLS, F.col("n_cols"))).alias("_block_rows"),
-    )
-    blocked = cells.join(sh, "matrix_id").withColumn("_block", _div(F.col("i"), F.col("_block_rows")))
-    partial = blocked.groupBy("matrix_id", "_block").applyInPandas(
-        _gram_block, "matrix_id long, j long, l long, g double"
-    )
-    return partial.groupBy("matrix_id", "j", "l").agg(F.sum("g").alias("g")).select(
-        "matrix_id", F.col("j").cast("int"), F.col("l").cast("int"), "g"
+    """``A^T A`` per matrix: products of tiles summed by ``(matrix_id, j, l)``."""
+    return multiply(transpose(cells), cells).select(
+        "matrix_id", F.col("i").cast("int").alias("j"), F.col("j").cast("int").alias("l"), F.col("v").alias("g")
     )
 
 
