@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verst.operators import stats
+from verst.operators import quantiles, stats
 from verst.sources.tables import read_table
 
 SERIES = ("series",)
@@ -37,3 +37,9 @@ def predict_series_grid(spark: SparkSession, root: str) -> DataFrame:
     return stats.predict(grid, lines, by=SERIES).select(
         "series", F.col("k").cast("int").alias("k"), "x", "y_hat"
     )
+
+
+def series_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact quartiles of the measured y per series, with its number of points."""
+    found = quantiles.exact_percentiles(points(spark, root), "y", (0.25, 0.5, 0.75), by=SERIES)
+    return found.select("series", "n", *[F.col("percentiles")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))])

@@ -37,9 +37,14 @@ grid AS (
 )
 SELECT series, k, x, w1 * x + w0 AS y_hat FROM grid"""
 
+SERIES_QUARTILES_SQL = "WITH" + _POINTS + """
+SELECT series, count(*) AS n, quantile_cont(y, 0.25) AS q1, quantile_cont(y, 0.5) AS median, quantile_cont(y, 0.75) AS q3
+FROM pts GROUP BY series"""
+
 # Each job name with the SQL that states its result.
 POINTS_SQL = {
     "series_moments": SERIES_MOMENTS_SQL,
     "fit_line_per_series": FIT_LINE_PER_SERIES_SQL,
     "predict_series_grid": PREDICT_SERIES_GRID_SQL,
+    "series_quartiles": SERIES_QUARTILES_SQL,
 }
