@@ -45,10 +45,7 @@ def test_voice_activity_shuffles_samples_once(spark, small_root):
     assert not [line for line in plan.splitlines() if "hashpartitioning(signal_id" in line and "idx" in line]
 
 
-def test_sentence_numbering_windows_are_per_document(spark, small_root):
+def test_sentence_numbering_windows_are_per_range(spark, small_root):
     plan = _plan(text.number_clean_sentences(spark, small_root))
     specs = [line for line in plan.splitlines() if "windowspecdefinition(" in line]
-    per_doc = [line for line in specs if "windowspecdefinition(book_id" in line]
-    assert per_doc
-    # The only window without a partition runs over range totals, one row per range.
-    assert all("_range" in line for line in specs if line not in per_doc)
+    assert specs and all("windowspecdefinition(_range" in line for line in specs)

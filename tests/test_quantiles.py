@@ -32,7 +32,7 @@ def test_equal_to_percentile(spark, monkeypatch, few):
 def test_without_groups_and_without_rows(spark):
     df = spark.range(5).selectExpr("cast(id as double) v")
     assert quantiles.exact_percentiles(df, "v", [0.25]).first().percentiles == [1.0]
-    assert quantiles.exact_percentiles(df.limit(0), "v", [0.25]).collect() == []
+    assert quantiles.exact_percentiles(df.limit(0), "v", [0.25]).collect() == [(0, None)]
 
 
 @pytest.mark.parametrize("size", ["odd", "sf0.001", "sf0.1"])

@@ -3,7 +3,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from verst.operators import tiles
+from verst.operators import matrix, tiles
+from verst.plans.matrices import approximate_matrices
 
 
 def cells_of(spark, matrices: dict[int, np.ndarray]):
@@ -46,3 +47,15 @@ def test_leading_directions_of_a_square_matrix_match_numpy(spark):
     assert {k for k in values if k[0] > 1} == {(2, 0)} and values[2, 0] == pytest.approx(np.linalg.norm(low))
     found = dense(tiles.approximate(cells, vectors, 4), a.shape)
     assert np.abs(found - (u[:, :4] * 0.7 ** np.arange(4)) @ v[:, :4].T).max() < 1e-5
+
+
+def test_large_and_small_matrices_are_approximated_alike(spark, monkeypatch, scratch):
+    monkeypatch.setattr(matrix, "LONGEST_SIDE", 20)
+    rng = np.random.default_rng(3)
+    u, v = (np.linalg.qr(rng.normal(size=(40, 40)))[0] for _ in range(2))
+    matrices = {1: (u * 0.5 ** np.arange(40)) @ v.T, 2: rng.normal(size=(40, 5))}
+    found = approximate_matrices(spark, cells_of(spark, matrices), scratch, (3, 2)).cache()
+    for m, a in matrices.items():
+        left, sigma, right = np.linalg.svd(a, full_matrices=False)
+        for k in (3, 2):
+            assert np.allclose(dense(found.filter(f"k = {k}"), a.shape, m), (left[:, :k] * sigma[:k]) @ right[:k], atol=1e-5)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verst.functions.strings import has_unicode_digit, normalize_answer, null_if_missing, parse_integer
+from verst.operators.quantiles import exact_percentiles
 
 QUESTION_ROW = 0
 
@@ -92,20 +93,11 @@ def distinct_count(df: DataFrame, col: str) -> DataFrame:
     )
 
 
-def quartile_columns(col: str, percentages: Sequence[float]) -> Column:
-    """Exact, linearly interpolated percentiles of ``col`` as an array.
-
-    Spark's ``percentile`` keeps a count per distinct value, which suits
-    integer measures with repeated values such as durations in seconds.
-    """
-    return F.percentile(F.col(col).cast("double"), list(percentages))
-
-
 def iqr_fences(df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5) -> DataFrame:
-    """Q1, Q3, IQR and the ``k``-IQR fences, per group of ``by``."""
-    agg = df.groupBy(*by).agg(quartile_columns(col, (0.25, 0.75)).alias("_q"))
-    q1, q3 = F.col("_q")[0], F.col("_q")[1]
-    return agg.select(
+    """Exact Q1, Q3, IQR and the ``k``-IQR fences, per group of ``by``."""
+    found = exact_percentiles(df, col, (0.25, 0.75), by)
+    q1, q3 = F.col("percentiles")[0], F.col("percentiles")[1]
+    return found.select(
         *by,
         q1.alias("q1"),
         q3.alias("q3"),
@@ -156,10 +148,8 @@ def box_summary(df: DataFrame, col: str, by: Sequence[str] = (), k: float = 1.5)
     df, original, by = df, list(by), _internal_groups(df, by)[1]
     df = df.withColumnsRenamed(dict(zip(original, by)))
     values = df.filter(F.col(col).isNotNull())
-    stats = values.groupBy(*by).agg(
-        F.count("*").alias("n"), quartile_columns(col, (0.25, 0.5, 0.75)).alias("_q")
-    )
-    q1, med, q3 = F.col("_q")[0], F.col("_q")[1], F.col("_q")[2]
+    stats = exact_percentiles(values, col, (0.25, 0.5, 0.75), by)
+    q1, med, q3 = (F.col("percentiles")[i] for i in range(3))
     stats = stats.select(
         *by, "n", q1.alias("q1"), med.alias("median"), q3.alias("q3"),
         (q1 - F.lit(k) * (q3 - q1)).alias("lower"), (q3 + F.lit(k) * (q3 - q1)).alias("upper"),

@@ -17,18 +17,21 @@ results. No matrix is ever gathered whole into one task or the driver:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verst.operators.tiles import multiply, transpose
+from verst.operators.tiles import approximate, multiply, transpose, truncated_svd
 
 # Cells handed to one NumPy call (about 2 MB of doubles).
 BLOCK_CELLS = 1 << 18
 # R factors merged per QR step of the reduction tree.
 FAN_IN = 32
+# Matrices whose shorter side is longer than this are approximated by block iteration.
+LONGEST_SIDE = 2048
 # Ranks of the low-rank approximations.
 LOW_RANKS = (100, 50, 25, 20, 10)
 
@@ -263,6 +266,14 @@ def low_rank(cells_oriented: DataFrame, factors: DataFrame, ranks: Sequence[int]
     )
 
 
+def low_rank_of_large(cells: DataFrame, ranks: Sequence[int] = LOW_RANKS) -> DataFrame:
+    """The same approximations for matrices that are large on both sides, from
+    their leading singular directions only."""
+    _, vectors = truncated_svd(cells, max(ranks))
+    parts = [approximate(cells, vectors, k).select("matrix_id", F.lit(k).alias("k"), "i", F.col("j").cast("int").alias("j"), "v") for k in ranks]
+    return reduce(DataFrame.union, parts)
+
+
 def singular_values(factors: DataFrame) -> DataFrame:
     return factors.select("matrix_id", F.posexplode("sigma").alias("pos", "sigma"))
 

@@ -53,7 +53,8 @@ def _narrow(values: DataFrame, brackets: DataFrame) -> DataFrame:
 def exact_percentiles(df: DataFrame, col: str, percentages: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Linearly interpolated percentiles of the non-null values of ``col`` per
     group of ``by``: those columns, ``n`` and the array ``percentiles``. Equal
-    to ``percentile``; NaN counts as greater than all numbers."""
+    to ``percentile``; NaN counts as greater than all numbers. Without ``by``
+    there is always one row."""
     values = df.filter(F.col(col).isNotNull()).select(
         F.struct(F.lit(0).alias("_"), *by).alias("_g"), F.col(col).cast("double").alias("_v")
     )
@@ -76,4 +77,7 @@ def exact_percentiles(df: DataFrame, col: str, percentages: Sequence[float], by:
     value = F.when(share == 0, F.col("_a")).otherwise((1 - share) * F.col("_a") + share * F.col("_b"))
     each = ranked.select("_g", "n", "p", "_rank").join(found, ["_g", "p"]).select("_g", "n", F.struct("p", value.alias("v")).alias("_pv"))
     listed = F.transform(F.array_sort(F.collect_list("_pv")), lambda x: x["v"])
-    return each.groupBy("_g", "n").agg(listed.alias("percentiles")).select(*[F.col("_g")[c].alias(c) for c in by], "n", "percentiles")
+    result = each.groupBy("_g", "n").agg(listed.alias("percentiles")).select(*[F.col("_g")[c].alias(c) for c in by], "n", "percentiles")
+    if by:
+        return result
+    return result.agg(F.coalesce(F.max("n"), F.lit(0)).cast("long").alias("n"), F.first("percentiles").alias("percentiles"))

@@ -146,64 +146,34 @@ def number_sentences(
     """Drop sentences without tokens and number the rest 0, 1, 2, ... in
     ``(doc, pos)`` order across all documents.
 
-    No global sort and no single-partition window over the sentences: each
-    document counts its kept sentences with a running sum (one shuffle by
-    document, shared by both uses below), the per-document totals are
-    range-partitioned by document and summed within each range, the small
-    table of range totals gives each range its offset, and every sentence
-    adds its document's offset to its running count. The filter on the token
-    list stays above the window, so the token lists are built only once.
+    Sentences are dealt over ranges of ``(doc, pos)``, so a very long document
+    is numbered by several tasks. Each range numbers its own sentences, and the
+    small table of range totals gives each range its offset. The token lists
+    are built once, before the ranges are drawn.
     """
     spark = clean.sparkSession
     n_ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    running = Window.partitionBy(doc).orderBy(pos).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    flag = F.when(F.size(col) > 0, 1).otherwise(0)
-    kept = clean.select(doc, pos, col, F.sum(flag).over(running).alias("_k")).filter(F.size(col) > 0)
-    # Range ids come from the partition a row lands in; the small per-document
-    # table is saved once so every use below sees the same ids.
-    per_doc = materialize(
-        kept.groupBy(doc)
-        .agg(F.max("_k").alias("_n"))
-        .repartitionByRange(n_ranges, doc)
-        .withColumn("_range", F.spark_partition_id())
+    kept = materialize(clean.select(doc, pos, col).filter(F.size(col) > 0))
+    # A range id is the partition a row lands in, saved so that both uses below see the same.
+    ranged = materialize(kept.repartitionByRange(n_ranges, doc, pos).withColumn("_range", F.spark_partition_id()))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range: the number of ranges bounds its size.
+    offsets = ranged.groupBy("_range").agg(F.count("*").alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    within = Window.partitionBy("_range").orderBy(doc).rowsBetween(Window.unboundedPreceding, -1)
-    per_doc = per_doc.withColumn("_before", F.coalesce(F.sum("_n").over(within), F.lit(0)))
-    range_totals = per_doc.groupBy("_range").agg(F.sum("_n").alias("_range_n"))
-    # One row per range partition: the number of ranges bounds its size.
-    range_offsets = range_totals.select(
-        "_range",
-        F.coalesce(
-            F.sum("_range_n").over(
-                Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_range_offset"),
-    )
-    doc_offsets = per_doc.join(F.broadcast(range_offsets), "_range").select(
-        doc, (F.col("_range_offset") + F.col("_before")).alias("_offset")
-    )
-    return kept.join(doc_offsets, doc).select(
-        (F.col("_offset") + F.col("_k") - 1).cast("bigint").alias(id_col), doc, pos, col
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(doc, pos))
+    return ranged.withColumn("_place", place).join(F.broadcast(offsets), "_range").select(
+        (F.col("_offset") + F.col("_place") - 1).cast("bigint").alias(id_col), doc, pos, col
     )
 
 
-def sentence_counts(
-    docs: DataFrame, sentences: DataFrame, clean: DataFrame, doc: str = "book_id", col: str = "tokens"
-) -> DataFrame:
-    """Sentences per document before and after cleaning; documents without any
-    sentence report 0 and 0."""
-    before = sentences.groupBy(doc).agg(F.count("*").alias("n_sentences"))
-    after = clean.groupBy(doc).agg(F.count_if(F.size(col) > 0).alias("n_clean"))
-    return (
-        docs.select(doc)
-        .join(before, doc, "left")
-        .join(after, doc, "left")
-        .select(
-            doc,
-            F.coalesce("n_sentences", F.lit(0)).cast("bigint").alias("n_sentences"),
-            F.coalesce("n_clean", F.lit(0)).cast("bigint").alias("n_clean"),
-        )
+def sentence_counts(docs: DataFrame, clean: DataFrame, doc: str = "book_id", col: str = "tokens") -> DataFrame:
+    """Sentences per document before and after cleaning, both from the cleaned
+    token lists, of which those without tokens count only before. Documents
+    without any sentence report 0 and 0."""
+    counts = clean.groupBy(doc).agg(F.count("*").alias("n_sentences"), F.count_if(F.size(col) > 0).alias("n_clean"))
+    return docs.select(doc).join(counts, doc, "left").select(
+        doc, *[F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in ("n_sentences", "n_clean")]
     )
 
 

@@ -3,7 +3,10 @@ per cell) and ``life_cells`` (binary grids, one row per cell)."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from verst.operators import grids, matrix
 from verst.sources.tables import read_table
@@ -57,9 +60,17 @@ def matrix_svd(spark: SparkSession, root: str) -> DataFrame:
 
 def matrix_low_rank(spark: SparkSession, root: str) -> DataFrame:
     """Rank-100, 50, 25, 20 and 10 approximations of every matrix."""
-    cells = matrix_cells(spark, root)
-    factors = write_factors(spark, cells, job_path(spark, root, "matrix_factors"))
-    return matrix.low_rank(matrix.oriented(cells), factors)
+    return approximate_matrices(spark, matrix_cells(spark, root), job_path(spark, root, "matrix_factors"))
+
+
+def approximate_matrices(spark: SparkSession, cells: DataFrame, path: str, ranks: Sequence[int] = matrix.LOW_RANKS) -> DataFrame:
+    """Best approximations of the given ranks. Matrices with a short side are factored
+    whole, with their factors written to ``path``; those long on both sides are not."""
+    sides = matrix.shapes(cells).filter(F.least("n_rows", "n_cols") > matrix.LONGEST_SIDE).select("matrix_id")
+    large = [r.matrix_id for r in sides.collect()]  # each has millions of cells, so there are few
+    short = cells.filter(~F.col("matrix_id").isin(large)) if large else cells
+    found = matrix.low_rank(matrix.oriented(short), write_factors(spark, short, path), ranks)
+    return found.union(matrix.low_rank_of_large(cells.filter(F.col("matrix_id").isin(large)), ranks)) if large else found
 
 
 def cyclic_shift_grid(spark: SparkSession, root: str) -> DataFrame:

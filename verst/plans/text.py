@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from verst.operators import abbreviations, search, similar, text
 from verst.sources.index_store import save_index
 from verst.sources.tables import read_table
-from verst.storage import input_digest, job_path, read_saved, write_version
+from verst.storage import input_digest, job_path, materialize, read_saved, write_version
 
 BOOK = ("book_id",)
 
@@ -125,9 +125,9 @@ def number_clean_sentences(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sentence_counts(spark: SparkSession, root: str) -> DataFrame:
-    books = current_books(spark, root)
-    clean = remove_stop_words(spark, root)
-    return text.sentence_counts(books, text.split_sentences(books), clean)
+    """Sentences of every book before and after cleaning."""
+    books = read_table(spark, root, "books", "book_id").distinct()
+    return text.sentence_counts(books, remove_stop_words(spark, root))
 
 
 def longest_sentence(spark: SparkSession, root: str) -> DataFrame:
@@ -169,7 +169,9 @@ def term_weight_lookup(
     a sentence index to weigh from, by default the saved one. Only sentences
     asked for are weighed."""
     postings = index if index is not None else sentence_postings(spark, root)
-    return search.term_weights(search.tfidf(postings, wanted=requests), requests)
+    requests = materialize(requests)  # used to choose sentences, words and whole sentences
+    weights = materialize(search.tfidf(postings, wanted=requests))
+    return search.term_weights(weights, requests)
 
 
 def ranked_sentence_search(spark: SparkSession, root: str) -> DataFrame:
