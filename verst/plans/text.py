@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from verst.operators import abbreviations, search, similar, text
+from verst.operators import abbreviations, search, similar, spelling, text
 from verst.sources.index_store import save_index
 from verst.sources.tables import read_table
 from verst.storage import input_digest, job_path, materialize, read_saved, write_version
@@ -156,6 +156,12 @@ def book_tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
     return search.tfidf(book_postings(spark, root), unit=BOOK)
 
 
+def correct_word_queries(spark: SparkSession, root: str) -> DataFrame:
+    """Word queries with misspelt words replaced by the nearest indexed word."""
+    queries = read_table(spark, root, "word_queries", "query_id", "words")
+    return spelling.correct_queries(queries, word_idf(spark, root).select("word", "df"), read_stop_words(spark, root))
+
+
 def find_similar_books(spark: SparkSession, root: str) -> DataFrame:
     """The five other books whose weighted vocabulary is most like each book's."""
     return similar.most_similar(book_tfidf_weights(spark, root), "book_id", 5)
