@@ -47,7 +47,7 @@ BLOCK_IDS = 1 << 18
 SEGMENT_IDS = 1 << 21
 END_ID = 2
 NO_ID = -(1 << 63)
-#: Words whose ids a Python worker remembers between tasks, about 200 bytes each.
+#: Once a Python worker has seen so many words, it forgets those it last saw before them. About 150 bytes a word.
 REMEMBERED = 600_000
 
 
@@ -149,17 +149,18 @@ class Encoder:
     This kind of tokenizer never joins characters across a single blank between
     two words, or a letter with a comma or full stop after it. So each distinct
     word goes through the tokenizer once, and texts are put together from the
-    known ids. Texts with white space at an end or twice in a row are encoded
-    as they are.
+    known ids. Texts with white space at an end or twice in a row, or with one
+    of the tokenizer's added tokens, are encoded as they are.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        #: Ids of words after a space, and of words after a line break with the break.
-        self.known: dict[str, bytes] = {}
+        self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: Ids of words by a hash: those seen lately, and those seen before.
+        self.recent: dict[int, bytes] = {}
+        self.older: dict[int, bytes] = {}
         self.line, self.comma, self.stop = (self.plain([c])[0] for c in "\n,.")
 
     @classmethod
@@ -174,12 +175,12 @@ class Encoder:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, np.uint32).tobytes() for e in found]
 
-    def learn(self, words: list[str]) -> None:
-        """Remember the ids of new words, many to one call with a line break between them."""
+    def learn(self, words: list[str]) -> list[bytes]:
+        """Ids of new words, many to one call with a line break between them: as after a
+        space, or with the line break that a word begins with."""
         ends = {",": self.comma, ".": self.stop}
-        marked = [w for w in words if w[-1] in ends and w[-2:-1].isalpha()]
-        cores = {w[:-1] for w in marked}.difference(self.known)
-        todo = list(cores.union(words).difference(marked))
+        marked = {w for w in words if w[-1] in ends and w[-2:-1].isalpha()}
+        todo, known = list({w[:-1] if w in marked else w for w in words}), {}
         for at in range(0, len(todo), 512):
             part = todo[at : at + 512]
             asked = [w[1:] if w[0] == "\n" else " " + w for w in part]
@@ -188,12 +189,13 @@ class Encoder:
             found = [ids[a:b] for a, b in zip([0, *(cuts + 4).tolist()], [*cuts.tolist(), len(ids)])]
             if len(found) != len(part):
                 found = self.plain(asked)
-            self.known.update((w, self.line + i if w[0] == "\n" else i) for w, i in zip(part, found))
-        self.known.update((w, self.known[w[:-1]] + ends[w[-1]]) for w in marked)
+            known.update((w, self.line + i if w[0] == "\n" else i) for w, i in zip(part, found))
+        return [known[w[:-1]] + ends[w[-1]] if w in marked else known[w] for w in words]
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         words = Words(texts, UNCHANGED)
-        whole = oddly_spaced(words.raw, words.origins).tolist()
+        data = words.raw.tobytes()
+        whole = np.union1d(oddly_spaced(words.raw, words.origins), with_any(self.added, data, words.origins)).tolist()
         starts, ends = words.starts, words.ends
         # Words at the start of a text count as words after a line break; the break's id is dropped below.
         after_line = np.ones(len(starts), bool)
@@ -202,13 +204,22 @@ class Encoder:
         after_line[opening] = True
         keys, first, which = np.unique(words.hashes * np.uint64(2) + after_line + (ends - starts).astype(np.uint64) * np.uint64(BASE),
                                        return_index=True, return_inverse=True)
-        data = words.raw.tobytes()
-        distinct = [("\n" if line else "") + data[a:b].decode()
-                    for line, a, b in zip(after_line[first].tolist(), starts[first].tolist(), ends[first].tolist())]
-        if len(self.known) > REMEMBERED:  # start again, so that memory stays bounded
-            self.known.clear()
-        self.learn([w for w in distinct if w not in self.known])
-        coded = [self.known[w] for w in distinct]
+        if len(self.recent) > REMEMBERED:
+            self.older, self.recent = self.recent, {}
+        keys = keys.tolist()
+        coded = list(map(self.recent.get, keys))
+        unknown = []
+        for i in [i for i, ids in enumerate(coded) if ids is None]:
+            ids = self.older.get(keys[i])
+            if ids is None:
+                unknown.append(i)
+            else:
+                coded[i] = self.recent[keys[i]] = ids
+        places = first[unknown]
+        new = [("\n" if line else "") + data[a:b].decode()
+               for line, a, b in zip(after_line[places].tolist(), starts[places].tolist(), ends[places].tolist())]
+        for i, ids in zip(unknown, self.learn(new)):
+            coded[i] = self.recent[keys[i]] = ids
         size = np.array([len(c) // 4 for c in coded], int)
         table, place = np.frombuffer(b"".join(coded), np.uint32), np.cumsum(size) - size
         size, place = size[which], place[which]
@@ -240,6 +251,17 @@ def oddly_spaced(raw: np.ndarray, origins: np.ndarray) -> np.ndarray:
     return np.union1d(found, filled[space[first] | space[last] | WIDE_SPACE[raw[first]]])
 
 
+def with_any(strings: list[bytes], data: bytes, origins: np.ndarray) -> np.ndarray:
+    """Numbers of the texts, joined in ``data``, that hold one of the strings; perhaps a few others."""
+    at = []
+    for string in strings:
+        place = data.find(string)
+        while place >= 0:
+            at.append(place)
+            place = data.find(string, place + 1)
+    return np.searchsorted(origins, np.array(at, int), side="right") - 1
+
+
 def write_tokens(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """Tokenise ``docs(doc_id, text)`` in id order and write segments; returns
     the table read back, as ``(range, place, n_ids, segment)``: segments follow
