@@ -3,12 +3,13 @@ per cell) and ``life_cells`` (binary grids, one row per cell)."""
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verst.operators import grids, matrix
+from verst.operators import grids, life, matrix
 from verst.sources.tables import read_table
 from verst.storage import job_path, write_version
 
@@ -81,3 +82,11 @@ def cyclic_shift_grid(spark: SparkSession, root: str) -> DataFrame:
 def life_neighbour_counts(spark: SparkSession, root: str) -> DataFrame:
     """Live neighbours of every cell among the eight around it, wrapping."""
     return grids.neighbour_sums(life_cells(spark, root))
+
+
+def simulate_game_of_life(spark: SparkSession, root: str) -> DataFrame:
+    """Every grid after 100 generations of the Game of Life. The live cells of
+    each generation are written beside it, as frames of an animation."""
+    cells = life_cells(spark, root)
+    frames = life.write_generations(cells, 100, f"{job_path(spark, root, 'life_frames')}/{uuid.uuid4().hex}")
+    return life.cells_at(cells, frames, 100)
