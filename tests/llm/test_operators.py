@@ -144,10 +144,10 @@ def test_vector_links_equal_brute_force(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 906))
 
 
-@pytest.mark.parametrize("whole_rows", [embedding_dedup.WHOLE_ROWS, 100])
+@pytest.mark.parametrize("key_bits", [8, 11])
 @pytest.mark.parametrize("shared", [0.0, 1.0])
-def test_links_near_the_threshold_are_found(spark, monkeypatch, whole_rows, shared):
-    monkeypatch.setattr(embedding_dedup, "WHOLE_ROWS", whole_rows)
+def test_links_near_the_threshold_are_found(spark, monkeypatch, key_bits, shared):
+    monkeypatch.setattr(embedding_dedup, "LEAST_KEY_BITS", key_bits)
     rng = np.random.default_rng(11)
     mean = np.full(64, shared / 8)
     first = embedding_dedup.unit(rng.normal(size=(1500, 64)) / 8 + mean)
@@ -157,8 +157,24 @@ def test_links_near_the_threshold_are_found(spark, monkeypatch, whole_rows, shar
     vectors = np.concatenate([first, cosine * first + np.sqrt(1 - cosine**2) * aside])
     rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
     got = embedding_dedup.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
-    linked = got.where("n_links > 0").count()
-    assert linked == 3000 if whole_rows > 3000 else linked >= 2998
+    assert got.where("n_links > 0").count() >= 2998
+
+
+def test_members_without_a_close_code_are_left_out():
+    rng = np.random.default_rng(5)
+    cell, side = np.sort(rng.integers(0, 40, 300)), rng.integers(1, 3, 300)
+    side[cell % 2 == 0] = 0
+    codes = rng.integers(0, 4, (300, 6)).astype(np.uint16)
+    place, radius = cell % 3, np.full(300, 5)
+    codes[np.arange(300), place] = cell
+    want = np.zeros(300, bool)
+    for i in range(300):
+        for j in range(300):
+            met = i != j and cell[i] == cell[j] and (side[i] == 0 or side[i] != side[j])
+            odd = [int(a ^ b).bit_count() for a, b in zip(codes[i], codes[j])]
+            want[i] |= met and sum(odd) <= 5 and odd.index(0) == place[i]
+    assert 0 < want.sum() < 300
+    assert (embedding_dedup.has_close_code(cell, side, place, radius, codes) == want).all()
 
 
 def test_fingerprints_and_edited_neighbours(spark, odd_rows):

@@ -1,14 +1,17 @@
-"""Near-duplicate vectors: all pairs of small groups, iterative quantisation for large ones.
+"""Near-duplicate vectors by iterative quantisation and multi-index Hamming tables.
 
-Vectors with equal labels and lengths form a group. Of a group up to some
-thousand vectors all pairs are compared. For larger ones, rotations learnt on a
+Vectors with equal labels and lengths form a group. Rotations learnt on a
 bounded sample turn each vector into balanced bits: codes alternate with the
-orthogonal matrix that fits them best. Each byte of a code is a hash table, and
-vectors that share a byte in the same table are candidates. How many tables it
-takes depends on the cosine and on how much the vectors have in common, so
-rotations are added until pairs planted in the sample at just that cosine all
-meet; if they never do, all pairs are compared here too. The original vectors
-decide by their cosine in double precision.
+orthogonal matrix that fits them best. Every few bits of a code are the key of a
+hash table, more of them for larger groups, so that buckets stay small. Vectors
+that share a key are compared by the bits in which their codes differ; only
+those with a close partner are fetched, and their cosine in double precision
+decides.
+
+How many tables that takes, and how many bits may differ, depends on the cosine
+and on how much the vectors have in common. So rotations are added until pairs
+planted in the sample at just that cosine all meet. Where they never do, all
+pairs of the group are compared.
 
 Equal vectors are one class with a count. Buckets are compared in blocks of
 bounded size, and a pair that several tables find counts in the first of them
@@ -20,9 +23,11 @@ an id only link with equal vectors.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from verst.llm.links import (
@@ -43,9 +48,20 @@ SAMPLE_ROWS = 16384
 ROUNDS = 50
 #: So many rotations, of eight tables each, are tried before all pairs are compared.
 MOST_ROTATIONS = 16
+#: Pairs planted to try the tables, at least.
+PLANTED_PAIRS = 8192
 BLOCK = 1024
-#: Up to this size a group is compared whole, which copies each vector once for every block.
-WHOLE_ROWS = 16 * BLOCK
+#: Bits of a table's key: as many as bring a group's buckets down to about a block, within these bounds.
+LEAST_KEY_BITS, MOST_KEY_BITS = 8, 16
+
+
+class Tables(NamedTuple):
+    """How vectors of one length become table keys, and in how many bits close ones differ."""
+
+    centre: np.ndarray
+    projection: np.ndarray
+    key_bits: int
+    radius: int
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -72,9 +88,10 @@ def learn_rotation(vectors: np.ndarray, seed: int = 1) -> tuple[np.ndarray, np.n
     return centre, np.concatenate(found, axis=1)[:, :BITS]
 
 
-def encode(vectors: np.ndarray, centre: np.ndarray, projection: np.ndarray) -> np.ndarray:
-    """The sign bits of each vector, as bytes."""
-    return np.packbits((vectors - centre) @ projection > 0, axis=1)
+def encode(vectors: np.ndarray, centre: np.ndarray, projection: np.ndarray, key_bits: int) -> np.ndarray:
+    """One key per vector and table, made of the signs of ``key_bits`` projections."""
+    signs = ((vectors - centre) @ projection > 0).reshape(len(vectors), -1, key_bits)
+    return np.packbits(signs, axis=2, bitorder="little").astype(np.uint16) @ np.array([1, 256], np.uint16)[: -(-key_bits // 8)]
 
 
 def plant(vectors: np.ndarray, cosine: float, seed: int = 1) -> np.ndarray:
@@ -86,36 +103,73 @@ def plant(vectors: np.ndarray, cosine: float, seed: int = 1) -> np.ndarray:
     return cosine * vectors + np.sqrt(max(0.0, 1 - cosine**2)) * towards / length
 
 
-def learn_tables(vectors: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray] | None:
-    """Centre and projection for as many tables as planted pairs need to meet; None if they never do."""
-    near, apart, found = plant(vectors, cosine), np.ones(len(vectors), bool), []
+def learn_tables(vectors: np.ndarray, cosine: float, key_bits: int = LEAST_KEY_BITS) -> Tables | None:
+    """As many tables as planted pairs need to meet; None if they never do."""
+    vectors = vectors[np.resize(np.arange(len(vectors)), max(len(vectors), PLANTED_PAIRS))]
+    near, found = plant(vectors, cosine), []
+    apart, distance = np.ones(len(vectors), bool), np.zeros(len(vectors), int)
     while apart.any():
         if len(found) == MOST_ROTATIONS:
             return None
         centre, projection = learn_rotation(vectors, len(found) + 1)
-        apart &= (encode(vectors, centre, projection) != encode(near, centre, projection)).all(axis=1)
+        projection = projection[:, : BITS // key_bits * key_bits]
+        odd = encode(vectors, centre, projection, key_bits) ^ encode(near, centre, projection, key_bits)
+        apart &= (odd != 0).all(axis=1)
+        distance += np.bitwise_count(odd).sum(axis=1, dtype=int)
         found.append(projection)
-    return centre, np.concatenate(found, axis=1)
+    return Tables(centre, np.concatenate(found, axis=1), key_bits, int(distance.max()))
 
 
-def _coded(learnt: dict[int, tuple[np.ndarray, np.ndarray]]):
-    """Codes of vectors by the tables learnt for their length."""
+def _coded(learnt: dict[tuple[int, int], Tables]):
+    """Codes of vectors by the tables learnt for their length and key size."""
 
-    @F.arrow_udf("binary")
-    def code(embedding: pa.Array) -> pa.Array:
-        sizes = embedding.value_lengths().to_numpy()
+    @F.arrow_udf("struct<code:binary,radius:int>")
+    def code(embedding: pa.Array, key_bits: pa.Array) -> pa.Array:
+        sizes, bits = embedding.value_lengths().to_numpy(), key_bits.to_numpy()
         flat, ends = embedding.flatten().to_numpy(), np.cumsum(sizes)
-        out = [b""] * len(sizes)
-        for size in learnt.keys() & set(sizes.tolist()):
-            rows = np.flatnonzero(sizes == size)
-            vectors = flat[(ends[rows] - size)[:, None] + np.arange(size)]
-            for row, own in zip(rows.tolist(), encode(unit(vectors), *learnt[size])):
-                out[row] = own.tobytes()
-        return pa.array(out, pa.binary())
+        codes, radius = [b""] * len(sizes), np.zeros(len(sizes), np.int32)
+        for (size, own_bits), tables in learnt.items():
+            rows = np.flatnonzero((sizes == size) & (bits == own_bits))
+            if len(rows):
+                vectors = unit(flat[(ends[rows] - size)[:, None] + np.arange(size)])
+                radius[rows] = tables.radius
+                for row, own in zip(rows.tolist(), encode(vectors, tables.centre, tables.projection, own_bits)):
+                    codes[row] = own.tobytes()
+        return pa.StructArray.from_arrays([pa.array(codes, pa.binary()), pa.array(radius)], ["code", "radius"])
 
     return code
 
 
+def has_close_code(cell: np.ndarray, side: np.ndarray, place: np.ndarray, radius: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Which rows, sorted by cell, have a partner there whose code differs in
+    ``radius`` bits at most and shares no earlier table with theirs."""
+    close = np.zeros(len(cell), bool)
+    last = np.searchsorted(cell, cell, side="right")
+    i, ahead = np.arange(len(cell)), 1
+    while len(i := i[i + ahead < last[i]]):
+        a = i[(side[i] == 0) | (side[i] != side[i + ahead])]
+        odd = codes[a] ^ codes[a + ahead]
+        near = np.flatnonzero(np.bitwise_count(odd).sum(axis=1) <= radius[a])
+        near = near[(odd[near] == 0).argmax(axis=1) == place[a[near]]]
+        close[a[near]] = close[a[near] + ahead] = True
+        ahead += 1
+    return close
+
+
+def _candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the members of each cell that have a close partner; all where there are no tables."""
+    for table in whole_cells(batches):
+        code = table.column("code").combine_chunks()
+        sizes = pc.binary_length(code).to_numpy()
+        columns = [table.column(c).to_numpy() for c in ("cell", "side", "place", "radius")]
+        kept = sizes == 0
+        for size in np.unique(sizes[~kept]).tolist():
+            rows = np.flatnonzero(sizes == size)
+            codes = np.frombuffer(b"".join(code.take(pa.array(rows)).to_pylist()), np.uint16).reshape(len(rows), -1)
+            kept[rows] = has_close_code(*(c[rows] for c in columns), codes)
+        yield from table.filter(pa.array(kept)).to_batches()
+
+
 def _compare(cosine: float):
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_cells(batches):
@@ -128,7 +182,7 @@ def _compare(cosine: float):
                 vectors = unit(flat[ends[first - 1] if first else 0 : ends[last - 1]].reshape(last - first, -1))
                 order = np.argsort(ids[first:last], kind="stable")
                 vectors, at, n = vectors[order], side[first:last][order], copies[first:last][order]
-                code = np.frombuffer(b"".join(codes[first:last]), np.uint8).reshape(last - first, len(codes[first]))[order]
+                code = np.frombuffer(b"".join(codes[first:last]), np.uint16).reshape(last - first, len(codes[first]) // 2)[order]
                 left, right = [], []
                 for row in range(0, len(order), 256):
                     dots = vectors[row : row + 256] @ vectors.T
@@ -169,25 +223,29 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.93) -> DataFrame:
              F.first("embedding").alias("embedding"))
     )
     groups = classes.where("rep is not null").withColumn("n", F.size("embedding")).withColumn("group", F.xxhash64("label", "n"))
-    large = saved(groups.groupBy("group", "n").agg(F.count("*").alias("members")).where(F.col("members") > WHOLE_ROWS))
+    wanted_bits = F.ceil(F.log2(F.col("members") / BLOCK))
+    sizes = saved(
+        groups.groupBy("group", "n").agg(F.count("*").alias("members")).where("members > 1")
+        .select("group", "n", F.least(F.greatest(wanted_bits, F.lit(LEAST_KEY_BITS)), F.lit(MOST_KEY_BITS)).cast("int").alias("key_bits"))
+    )
     learnt = {}
-    for (size,) in large.select("n").distinct().collect():
-        members = groups.where(F.col("n") == size).join(F.broadcast(large.select("group")), "group", "left_semi")
+    for size, key_bits in sizes.select("n", "key_bits").distinct().collect():
+        alike = sizes.where((F.col("n") == size) & (F.col("key_bits") == key_bits)).select("group")
+        members = groups.where(F.col("n") == size).join(alike, "group", "left_semi")
         sample = members.select("embedding").orderBy(F.xxhash64("rep"), "rep").limit(SAMPLE_ROWS).toArrow().column(0)
-        tables = learn_tables(unit(sample.combine_chunks().flatten().to_numpy().reshape(-1, size)), cosine)
+        tables = learn_tables(unit(sample.combine_chunks().flatten().to_numpy().reshape(-1, size)), cosine, key_bits)
         if tables:
-            learnt[size] = tables
-    code = F.lit(b"")
-    if learnt:
-        groups = groups.join(F.broadcast(large.select("group", "members")), "group", "left")
-        code = F.when(F.col("members").isNotNull(), _coded(learnt)("embedding")).otherwise(code)
-    buckets = groups.withColumn("code", code).select(
-        "rep", "copies", "embedding", "code", "group",
-        F.explode(F.sequence(F.lit(0), F.greatest(F.length("code"), F.lit(1)) - 1)).alias("place"),
-    ).withColumn("bucket", F.xxhash64("group", "place", F.expr("substring(code, place + 1, 1)"))).drop("group")
-    found = saved(
-        by_cell(cells(buckets, "bucket", "rep", BLOCK)).mapInArrow(_compare(cosine), "rep long, links long, root long")
+            learnt[size, key_bits] = tables
+    coded = saved(
+        groups.join(sizes.select("group", "key_bits"), "group")
+        .select("key", "group", _coded(learnt)("embedding", "key_bits").alias("own")).select("key", "group", "own.*")
     )
+    buckets = coded.select(
+        "*", F.explode(F.sequence(F.lit(0), F.greatest(F.expr("length(code) div 2"), F.lit(1)) - 1).cast("array<int>")).alias("place"),
+    ).withColumn("bucket", F.xxhash64("group", "place", F.expr("substring(code, 2 * place + 1, 2)"))).drop("group")
+    members = by_cell(cells(buckets, "bucket", "key", BLOCK))
+    near = members.mapInArrow(_candidates, members.schema).join(groups.select("key", "rep", "copies", "embedding"), "key")
+    found = saved(by_cell(near.drop("key", "radius")).mapInArrow(_compare(cosine), "rep long, links long, root long"))
     joined = connected_components(found.select(F.col("rep").alias("a"), F.col("root").alias("b")))
     named = (
         classes.select("key", "rep", "copies")
