@@ -129,12 +129,20 @@ def learn(samples: DataFrame) -> bytes:
 
 
 def evidence(value: Column, model: bytes) -> Column:
-    """By how many nats the random model explains a string better."""
+    """By how many nats the random model explains a string of ASCII characters better.
+
+    The string is read as bytes, where each place is reached at once, so the
+    time grows with its length alone.
+    """
     table = F.lit(model)
-    code = lambda i: F.ascii(F.substring(value, i, F.lit(1)))
-    steps = lambda i: F.ascii(F.substring(table, 128 * code(i) + code(i + 1) + 1, F.lit(1)).cast("string")) - 64
-    total = F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0), lambda sum_, i: sum_ + steps(i))
-    return total / float(STEPS_PER_NAT)
+    at = lambda data, i: F.ascii(F.substring(data, i, F.lit(1)).cast("string"))
+
+    def total(data: Column) -> Column:
+        steps = lambda i: at(table, 128 * at(data, i) + at(data, i + 1) + 1) - 64
+        return F.aggregate(F.sequence(F.lit(1), F.length(data) - 1), F.lit(0), lambda sum_, i: sum_ + steps(i))
+
+    # A lambda's argument is computed once, not again for every place.
+    return F.element_at(F.transform(F.array(value.cast("binary")), total), 1) / float(STEPS_PER_NAT)
 
 
 def find_secrets(docs: DataFrame, model: bytes) -> DataFrame:
