@@ -260,3 +260,26 @@ def test_wanted_sentences_get_the_weights_of_the_whole_corpus(spark, odd_root):
     got = search.tfidf(postings, wanted=wanted)
     assert got.count() > 0
     assert_same_rows(rows_of_spark(got), rows_of_spark(search.tfidf(postings).where("sent_pos % 7 = 0")), rel=1e-12)
+
+
+def broadcasts_of_copies(df) -> list[str]:
+    """Broadcasts, in the plan that ran, of rows copied to every slice of a join."""
+    df.count()
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    found = []
+    for n, line in enumerate(lines):
+        depth = line.find("BroadcastExchange")
+        for below in lines[n + 1:] if depth >= 0 else []:
+            if len(below) - len(below.lstrip(" :+-*")) <= depth - 3:
+                break
+            if "explode" in below and "_slice" in below:
+                found.append(line)
+    return found
+
+
+def test_copies_for_a_sliced_join_are_not_broadcast(spark):
+    many = spark.range(100).selectExpr("id % 3 as k", "id as unit")
+    few = spark.createDataFrame([(0, "a"), (1, "b")], "k long, v string")
+    joined = search.join_sliced(many, few, "k", ["unit"])
+    assert joined.count() == 67
+    assert broadcasts_of_copies(joined) == []
