@@ -4,8 +4,9 @@
 Frames are tumbling windows of ``floor(frame_length * sr)`` samples. The
 samples are shuffled once, by ``(signal_id, frame)``: repeated deliveries of a
 sample meet in the same task and are dropped there, and the frame aggregate
-runs in place with no second shuffle. A very long recording spreads over
-many frames, so it never lands in one task. Per-recording scaling needs
+runs in place with no second shuffle. There are as many tasks as the number of
+samples needs. A very long recording spreads over many frames, so it never
+lands in one task. Per-recording scaling needs
 only the minimum and maximum frame energy, a one-row-per-recording aggregate
 joined back to the frames.
 """
@@ -15,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from verst.operators.dealing import deal
 from verst.storage import materialize
 
 FRAME_SECONDS = 0.03
@@ -29,19 +31,26 @@ def frame_size(frame_length: float) -> F.Column:
     return F.floor(F.lit(float(frame_length)) * F.col("sr")).cast("long")
 
 
-def frame_energy(samples: DataFrame, frame_length: float = FRAME_SECONDS, repeated: bool = True) -> DataFrame:
-    """Mean absolute amplitude of every full frame: ``(signal_id, frame, sr,
-    energy_raw)``. A partial tail frame is dropped; each sample counts once.
-    Where no sample can be ``repeated``, frames are summed up before the shuffle."""
+def framed_samples(samples: DataFrame, frame_length: float = FRAME_SECONDS, repeated: bool = True) -> DataFrame:
+    """Samples with their ``frame`` and its full size ``_size``. Where samples
+    can be ``repeated``, those of a frame meet in one task and each is kept once."""
     size = frame_size(frame_length)
     framed = samples.select(
         "signal_id", "idx", F.col("amp").cast("double").alias("amp"), "sr", size.alias("_size")
     ).filter(F.col("_size") > 0)
     framed = framed.withColumn("frame", F.floor(F.col("idx") / F.col("_size")).cast("long"))
     if repeated:
-        framed = framed.repartition("signal_id", "frame").dropDuplicates(["signal_id", "frame", "idx"])
+        framed = deal(framed, "signal_id", "frame", rows=samples.count()).dropDuplicates(["signal_id", "frame", "idx"])
+    return framed
+
+
+def frame_energy(samples: DataFrame, frame_length: float = FRAME_SECONDS, repeated: bool = True) -> DataFrame:
+    """Mean absolute amplitude of every full frame: ``(signal_id, frame, sr,
+    energy_raw)``. A partial tail frame is dropped; each sample counts once.
+    Where no sample can be ``repeated``, frames are summed up before the shuffle."""
     return (
-        framed.groupBy("signal_id", "frame")
+        framed_samples(samples, frame_length, repeated)
+        .groupBy("signal_id", "frame")
         .agg(
             F.count("*").alias("_n"),
             F.first("_size").alias("_size"),
@@ -68,9 +77,13 @@ def detect_activity(
 ) -> DataFrame:
     """Per frame: raw and scaled energy and a 0/1 speech label (1 when the
     scaled energy is strictly above ``threshold``; null energy gives 0)."""
-    scaled = minmax_scale(frame_energy(samples, frame_length))
+    return label_speech(frame_energy(samples, frame_length), threshold)
+
+
+def label_speech(frames: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Scaled energy and speech label of frames with their raw energy."""
     label = F.when(F.col("energy") > F.lit(threshold), 1).otherwise(0)
-    return scaled.select("signal_id", "frame", "energy_raw", "energy", label.alias("label"))
+    return minmax_scale(frames).select("signal_id", "frame", "energy_raw", "energy", label.alias("label"))
 
 
 def merge_frames(frames: DataFrame) -> DataFrame:
