@@ -18,6 +18,7 @@ def most_partitions(df) -> int:
     "job, table",
     [
         (signals.voice_activity_detection, "signal_samples"),
+        (signals.active_frame_share, "signal_samples"),
     ],
 )
 def test_tasks_grow_in_number_not_in_size(spark, small_root, monkeypatch, job, table):
