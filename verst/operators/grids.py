@@ -2,8 +2,10 @@
 wrap-around neighbourhood sums.
 
 A neighbourhood sum is a spatial aggregation: every live cell sends its value
-to each cell it neighbours and Spark sums what each cell receives, with
-partial aggregation before the shuffle. Only live cells send anything.
+to each cell it neighbours and Spark sums what each cell receives. Only live
+cells send anything. Grids take little room in files, so a task may read very
+many cells; it only passes them on, and sums are made by as many tasks as the
+number of cells needs.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from verst.operators.dealing import deal
+
 # The eight neighbour offsets (di, dj) around a cell.
 MOORE_OFFSETS = tuple((di, dj) for di in (-1, 0, 1) for dj in (-1, 0, 1) if (di, dj) != (0, 0))
 
@@ -39,7 +43,9 @@ def roll(cells: DataFrame, di: int, dj: int) -> DataFrame:
 def neighbour_sums(cells: DataFrame, offsets: Sequence[tuple[int, int]] = MOORE_OFFSETS) -> DataFrame:
     """For every cell, the sum of v over its neighbours at the given offsets,
     wrapping around the edges (a neighbour reached twice counts twice)."""
-    shaped = cells.join(grid_shapes(cells), "grid_id")
+    n_cells = cells.count()
+    shapes = grid_shapes(deal(cells.select("grid_id", "i", "j"), "grid_id", "i", "j", rows=n_cells))
+    shaped = cells.join(shapes, "grid_id")
     offs = F.array(*[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a, b in offsets])
     # The value at (a, b) is the (di, dj) neighbour of the cell (a - di, b - dj).
     sent = (
@@ -53,8 +59,8 @@ def neighbour_sums(cells: DataFrame, offsets: Sequence[tuple[int, int]] = MOORE_
         )
     )
     every = cells.select("grid_id", "i", "j", F.lit(0).cast("long").alias("n"))
+    received = deal(sent.unionByName(every), "grid_id", "i", "j", rows=n_cells * (len(offsets) + 1))
     return (
-        sent.unionByName(every)
-        .groupBy("grid_id", "i", "j")
+        received.groupBy("grid_id", "i", "j")
         .agg(F.sum("n").cast("int").alias("n"))
     )
