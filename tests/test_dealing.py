@@ -20,6 +20,7 @@ def most_partitions(df) -> int:
         (signals.voice_activity_detection, "signal_samples"),
         (signals.active_frame_share, "signal_samples"),
         (matrices.life_neighbour_counts, "life_cells"),
+        (puzzles.validate_sudoku_payloads, "sudoku_payloads"),
     ],
 )
 def test_tasks_grow_in_number_not_in_size(spark, small_root, monkeypatch, job, table):

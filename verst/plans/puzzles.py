@@ -7,14 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verst.operators import checks
+from verst.operators.dealing import deal
 from verst.sources.tables import read_table
 from verst.storage import job_path
 
 
 def payloads(spark: SparkSession, root: str) -> DataFrame:
     """Parsed payloads, one per grid; invalid ones are written to a
-    quarantine table with their grid_id and raw text."""
-    parsed = checks.parse_payloads(read_table(spark, root, "sudoku_payloads", "grid_id", "payload"))
+    quarantine table with their grid_id and raw text.
+
+    A grid stays in one task from here on: cells are compared within their
+    grid, so the tasks are as many as the cells in all groups need."""
+    fetched = read_table(spark, root, "sudoku_payloads", "grid_id", "payload")
+    in_groups = checks.N_CELLS * len(checks.sudoku_groupings())
+    parsed = checks.parse_payloads(deal(fetched, "grid_id", rows=fetched.count() * in_groups))
     parsed.filter(~F.col("valid")).select("grid_id", "payload").write.mode("overwrite").parquet(
         job_path(spark, root, "sudoku_quarantine")
     )
