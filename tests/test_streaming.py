@@ -140,3 +140,18 @@ def test_stream_jobs_match_reference_sql_on_whole_tables(spark, small_root):
 
     for name, sql in STREAMING_SQL.items():
         assert_matches_sql(getattr(jobs, name)(spark, small_root), small_root, sql, rel=1e-9, abs_=1e-12)
+
+
+@pytest.mark.parametrize(
+    "stream, tables",
+    [
+        (jobs.answer_queries_stream, ["word_queries", "books", "stop_words"]),
+    ],
+)
+def test_small_files_share_a_batch(spark, odd_root, scratch, monkeypatch, stream, tables):
+    for name in tables:
+        _write_parts(spark.read.parquet(f"{odd_root}/{name}.parquet"), f"{scratch}/{name}.parquet", 3)
+    batches, write = [], jobs.write_epoch
+    monkeypatch.setattr(jobs, "write_epoch", lambda df, table, epoch: (batches.append(epoch), write(df, table, epoch)))
+    stream(spark, scratch).count()
+    assert batches == [0]
