@@ -145,6 +145,7 @@ def test_stream_jobs_match_reference_sql_on_whole_tables(spark, small_root):
 @pytest.mark.parametrize(
     "stream, tables",
     [
+        (jobs.survey_patch_stream, ["survey_free", "survey_choice"]),
         (jobs.answer_queries_stream, ["word_queries", "books", "stop_words"]),
     ],
 )
