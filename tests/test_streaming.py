@@ -145,6 +145,7 @@ def test_stream_jobs_match_reference_sql_on_whole_tables(spark, small_root):
 @pytest.mark.parametrize(
     "stream, tables",
     [
+        (jobs.vad_sample_stream, ["signal_samples"]),
         (jobs.survey_patch_stream, ["survey_free", "survey_choice"]),
         (jobs.answer_queries_stream, ["word_queries", "books", "stop_words"]),
     ],
@@ -156,3 +157,10 @@ def test_small_files_share_a_batch(spark, odd_root, scratch, monkeypatch, stream
     monkeypatch.setattr(jobs, "write_epoch", lambda df, table, epoch: (batches.append(epoch), write(df, table, epoch)))
     stream(spark, scratch).count()
     assert batches == [0]
+
+
+def test_samples_are_not_kept_in_the_state_store(spark, odd_root, scratch):
+    jobs.detect_activity_on_arrival(
+        spark, read_stream(spark, odd_root, "signal_samples"), os.path.join(scratch, "t"), os.path.join(scratch, "c")
+    )
+    assert Path(scratch, "c", "commits").exists() and not Path(scratch, "c", "state").exists()
