@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -283,3 +284,16 @@ def test_copies_for_a_sliced_join_are_not_broadcast(spark):
     joined = search.join_sliced(many, few, "k", ["unit"])
     assert joined.count() == 67
     assert broadcasts_of_copies(joined) == []
+
+
+def test_only_lists_of_words_are_broadcast(spark, small_root):
+    """Saved tables look small by their files, so what grows with units and queries must be shuffled."""
+    postings = jobs.book_postings(spark, small_root)
+    queries = spark.read.parquet(f"{small_root}/word_queries.parquet")
+    for found in (
+        search.search_all(postings, queries, jobs.BOOK),
+    ):
+        assert found.count() > 0
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        keys = re.findall(r"HashedRelationBroadcastMode\(List\((.*?)\),", plan)
+        assert all(re.fullmatch(r"input\[\d+, string, \w+\]", key) for key in keys), keys
