@@ -292,6 +292,7 @@ def test_only_lists_of_words_are_broadcast(spark, small_root):
     queries = spark.read.parquet(f"{small_root}/word_queries.parquet")
     for found in (
         search.search_all(postings, queries, jobs.BOOK),
+        search.ranked_search(postings, queries, unit=jobs.BOOK),
     ):
         assert found.count() > 0
         plan = found._jdf.queryExecution().executedPlan().toString()
