@@ -290,9 +290,11 @@ def test_only_lists_of_words_are_broadcast(spark, small_root):
     """Saved tables look small by their files, so what grows with units and queries must be shuffled."""
     postings = jobs.book_postings(spark, small_root)
     queries = spark.read.parquet(f"{small_root}/word_queries.parquet")
+    requests = postings.select("book_id", "word").limit(50)
     for found in (
         search.search_all(postings, queries, jobs.BOOK),
         search.ranked_search(postings, queries, unit=jobs.BOOK),
+        search.term_weights(search.tfidf(postings, jobs.BOOK, wanted=requests), requests, jobs.BOOK),
     ):
         assert found.count() > 0
         plan = found._jdf.queryExecution().executedPlan().toString()
