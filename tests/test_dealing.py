@@ -30,3 +30,8 @@ def test_tasks_grow_in_number_not_in_size(spark, small_root, monkeypatch, job, t
     dealt = job(spark, small_root)
     assert most_partitions(dealt) >= 39
     assert len(expected) == dealt.count()
+
+
+def test_a_task_holds_few_of_millions_of_rows(spark):
+    dealt = dealing.deal(spark.range(10), "id", rows=20_000_000)
+    assert most_partitions(dealt) >= 40

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-#: Rows that one task should hold at a time.
-TASK_ROWS = 1_000_000
+#: Rows that one task should hold at a time. Removing repeats takes about half a kilobyte a row.
+TASK_ROWS = 500_000
 
 
 def deal(df: DataFrame, *keys: str, rows: int) -> DataFrame:
