@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from verst.llm import license_scan, mixing, pii, token_store
+from verst.llm.shingles import slices
 
 
 def test_sources_that_stop_together_share_what_is_left(spark):
@@ -52,3 +53,10 @@ def test_special_tokens_in_texts_are_encoded_as_the_tokenizer_does():
     texts = ["one two", "one <|endoftext|> two", "<|endoftext|>", "", "ends <|endoftext|>", "<|endoftext", "|> two"]
     found = token_store.Encoder(path)(pa.array(texts))
     assert [ids.tolist() for ids in found] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_slices_keep_all_rows_and_little_text_each():
+    texts = pa.RecordBatch.from_arrays([pa.array([f"{i} " * 5000 for i in range(100)] + [None, ""])], ["text"])
+    parts = list(slices(texts))
+    assert pa.Table.from_batches(parts).column("text").to_pylist() == texts.column("text").to_pylist()
+    assert max(sum(len(t or "") for t in part.column("text").to_pylist()) for part in parts) <= 1 << 19

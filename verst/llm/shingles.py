@@ -1,6 +1,6 @@
 """Words and word shingles of Arrow string columns, hashed with NumPy.
 
-Texts are handled in slices of a few megabytes, so a task's memory does not
+Texts are handled in slices of half a megabyte, so a task's memory does not
 depend on how many rows Spark puts into one Arrow batch; one longer text is
 still taken whole. A null text counts as an empty one.
 """
@@ -12,7 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+#: The arrays made from a slice take tens of times its size, and small ones are reused by the allocator and the cache.
+SLICE_BYTES = 512 << 10
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 
 
