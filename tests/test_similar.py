@@ -63,6 +63,16 @@ def test_common_words_do_not_pair_all_their_units(spark):
     assert similar.candidate_pairs(vectors, least).count() == 400 * 9
 
 
+def test_equal_units_do_not_bring_all_their_pairs(spark):
+    """Of 300 equal units each has 299 others of the same score; k of them are enough."""
+    rows = [(u, f"w{i}", 1.0 + i) for u in range(300) for i in range(5)]
+    vectors = similar.unit_weights(spark.createDataFrame(rows, "id long, word string, tfidf double"), "id").cache()
+    least = vectors.select("unit").distinct().selectExpr("unit", "0.5D as least")
+    found = similar.candidate_pairs(vectors, least, 3).collect()
+    assert len(found) == 300 * 3
+    assert {r.other for r in found if r.unit == 7} == {0, 1, 2}
+
+
 @pytest.mark.parametrize("size", ["odd", "sf0.001", "sf0.1"])
 def test_similar_books_match_sql(spark, data_dir, size):
     root = f"{data_dir}/{size}"
