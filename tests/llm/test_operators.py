@@ -227,6 +227,17 @@ def test_encoder_splits_like_the_tokenizer():
     assert [a.tobytes() for a in encode(pa.array(texts))] == encode.plain(texts)
 
 
+def test_encoder_forgets_words_not_seen_lately(monkeypatch):
+    if not os.path.exists(TOKENIZER):
+        pytest.skip("no vocabulary file")
+    monkeypatch.setattr(token_store, "REMEMBERED", 100)
+    encode = token_store.Encoder(TOKENIZER)
+    for first in [*range(0, 1000, 40), 0, 500]:
+        texts = [f"word{i} often, word{i + 1}." for i in range(first, first + 40)]
+        assert [a.tobytes() for a in encode(pa.array(texts))] == encode.plain(texts)
+        assert len(encode.keys) <= 400
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(9)
     rows = [(i, " ".join(["w"] * rng.randint(0, 80)), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(900)]

@@ -47,8 +47,10 @@ BLOCK_IDS = 1 << 18
 SEGMENT_IDS = 1 << 21
 END_ID = 2
 NO_ID = -(1 << 63)
-#: Once a Python worker has seen so many words, it forgets those it last saw before them. About 150 bytes a word.
+#: Once a Python worker has seen so many words, it forgets those it last saw before them. About 50 bytes a word.
 REMEMBERED = 600_000
+#: Bytes of text encoded at once. A word that comes twice in them is looked up once.
+SLICE_BYTES = 2 << 20
 
 
 def frequencies(counts: np.ndarray) -> np.ndarray:
@@ -158,9 +160,9 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.added = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        #: Ids of words by a hash: those seen lately, and those seen before.
-        self.recent: dict[int, bytes] = {}
-        self.older: dict[int, bytes] = {}
+        #: Known words by a hash, in order; ``ids[place:place + size]`` are a word's, ``recent`` tells if it was seen lately.
+        self.keys, self.recent = np.zeros(0, np.uint64), np.zeros(0, bool)
+        self.place, self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
         self.line, self.comma, self.stop = (self.plain([c])[0] for c in "\n,.")
 
     @classmethod
@@ -192,6 +194,23 @@ class Encoder:
             known.update((w, self.line + i if w[0] == "\n" else i) for w, i in zip(part, found))
         return [known[w[:-1]] + ends[w[-1]] if w in marked else known[w] for w in words]
 
+    def forget(self) -> None:
+        """Keep only the words seen lately, which from now on count as seen before."""
+        kept = np.flatnonzero(self.recent)
+        size = self.size[kept]
+        place = np.cumsum(size) - size
+        self.ids = self.ids[np.repeat(self.place[kept] - place, size) + np.arange(size.sum())]
+        self.keys, self.place, self.size, self.recent = self.keys[kept], place, size, np.zeros(len(kept), bool)
+
+    def add(self, keys: np.ndarray, coded: list[bytes]) -> None:
+        """Remember the ids of new words, given in the order of their keys."""
+        size = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
+        at = np.searchsorted(self.keys, keys)
+        self.keys, self.recent = np.insert(self.keys, at, keys), np.insert(self.recent, at, True)
+        self.place = np.insert(self.place, at, len(self.ids) + np.cumsum(size) - size)
+        self.size = np.insert(self.size, at, size)
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(coded), np.uint32)])
+
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         words = Words(texts, UNCHANGED)
         data = words.raw.tobytes()
@@ -204,29 +223,23 @@ class Encoder:
         after_line[opening] = True
         keys, first, which = np.unique(words.hashes * np.uint64(2) + after_line + (ends - starts).astype(np.uint64) * np.uint64(BASE),
                                        return_index=True, return_inverse=True)
-        if len(self.recent) > REMEMBERED:
-            self.older, self.recent = self.recent, {}
-        keys = keys.tolist()
-        coded = list(map(self.recent.get, keys))
-        unknown = []
-        for i in [i for i, ids in enumerate(coded) if ids is None]:
-            ids = self.older.get(keys[i])
-            if ids is None:
-                unknown.append(i)
-            else:
-                coded[i] = self.recent[keys[i]] = ids
+        if np.count_nonzero(self.recent) > REMEMBERED:
+            self.forget()
+        at = np.searchsorted(self.keys, keys)
+        unknown = np.ones(len(keys), bool)
+        inside = at < len(self.keys)
+        unknown[inside] = self.keys[at[inside]] != keys[inside]
         places = first[unknown]
         new = [("\n" if line else "") + data[a:b].decode()
                for line, a, b in zip(after_line[places].tolist(), starts[places].tolist(), ends[places].tolist())]
-        for i, ids in zip(unknown, self.learn(new)):
-            coded[i] = self.recent[keys[i]] = ids
-        size = np.array([len(c) // 4 for c in coded], int)
-        table, place = np.frombuffer(b"".join(coded), np.uint32), np.cumsum(size) - size
-        size, place = size[which], place[which]
+        self.add(keys[unknown], self.learn(new))
+        at = np.searchsorted(self.keys, keys)
+        self.recent[at] = True
+        size, place = self.size[at][which], self.place[at][which]
         size[opening] -= 1
         place[opening] += 1
         stops = np.concatenate([[0], np.cumsum(size)])
-        ids = table[np.repeat(place - stops[:-1], size) + np.arange(stops[-1])]
+        ids = self.ids[np.repeat(place - stops[:-1], size) + np.arange(stops[-1])]
         cuts = stops[words.bounds].tolist()
         out = [ids[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
         for i, found in zip(whole, self.plain([texts[i].as_py() or "" for i in whole])):
@@ -283,7 +296,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataF
             )
 
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=SLICE_BYTES):
                 for doc_id, ids in zip(part.column("doc_id").to_pylist(), encode(part.column("text"))):
                     doc_ids.append(doc_id)
                     coded += [ids, end]
